@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from gaffer.operators import history as hist
 from gaffer.operators import insights, registry, views
 from gaffer.operators import standings as st
-from gaffer.operators.clock import pending_fixture_requests, refresh_due
-from gaffer.operators.flatten import league_member_ids
+from gaffer.operators import clock as season
+from gaffer.operators import flatten
 from gaffer.plans import refresh, standings
 from gaffer.plans.landed import Landed
 from gaffer.session import new_run_folder
@@ -100,9 +100,9 @@ def flatten_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir).player_stats
 
 
-def league_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_member_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """(league_id, manager_id) pairs listed in current league documents."""
-    return league_member_ids(_landed(spark, data_dir).current("league"))
+    return flatten.league_member_ids(_landed(spark, data_dir).current("league"))
 
 
 # season clock ----------------------------------------------------------------
@@ -121,15 +121,15 @@ def refresh_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir).clock.horizons
 
 
-def refresh_due_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: whether a refresh is due (start-up, or after a poll that saw play)."""
-    return refresh_due(_landed(spark, data_dir).clock.progress)
+    return season.refresh_due(_landed(spark, data_dir).clock.progress)
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixtures documents still to fetch: never-held gameweeks plus the current one."""
     landed = _landed(spark, data_dir)
-    return pending_fixture_requests(landed.parsed, landed.clock.clock)
+    return season.pending_fixture_requests(landed.parsed, landed.clock.clock)
 
 
 def refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:

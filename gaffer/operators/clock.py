@@ -37,7 +37,10 @@ def documents_in_force(elements: DataFrame) -> DataFrame:
     docs = elements.select(
         F.col("requested_gameweek").alias("g"), F.col("fetched_at").alias("t"), "doc_id"
     ).distinct()
-    gameweeks = docs.agg(F.array_sort(F.collect_set("g")).alias("gws")).scalar()
+    # A document key may be a null gameweek; it is a key of its own, so it gets markers too.
+    known = F.array_sort(F.collect_set("g"))
+    with_null = F.when(F.count_if(F.col("g").isNull()) > 0, F.concat(known, F.array(F.lit(None).cast("int"))))
+    gameweeks = docs.agg(F.coalesce(with_null, known).alias("gws")).scalar()
     markers = docs.select("t").distinct().select(
         F.explode(gameweeks).alias("g"), "t", F.lit(None).cast("bigint").alias("doc_id"), F.lit(1).alias("tag")
     )
