@@ -41,7 +41,6 @@ EXPORT_COLUMNS = [
     "worst_gw",
     "avg_gw",
 ]
-EXPORT_ORDER = [F.desc("pts"), F.asc("gw"), F.asc("manager_id")]
 
 # Quote only fields holding a comma, quote or line break; double inner
 # quotes; keep surrounding spaces; write null and '' as an empty field.
@@ -64,7 +63,8 @@ def export_csv(table: DataFrame, folder: str) -> None:
     The global sort range-partitions the rows, so part files in name order
     hold the rows in order; each file starts with the header line.
     """
-    text = table.orderBy(*EXPORT_ORDER).select(*[F.col(c).cast("string").alias(h) for c, h in zip(EXPORT_COLUMNS, HEADERS)])
+    order = [F.desc("pts"), F.asc("gw"), F.asc("manager_id")]
+    text = table.orderBy(*order).select(*[F.col(c).cast("string").alias(h) for c, h in zip(EXPORT_COLUMNS, HEADERS)])
     text.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
 
 
