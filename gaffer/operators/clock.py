@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gaffer.functions import SEASON_GAMEWEEKS, request_path
 from gaffer.operators.flatten import flatten_fixtures
 from gaffer.operators.ordering import previous_value
+from gaffer.session import materialize
 from gaffer.sources.documents import valid_documents
 
 
@@ -32,11 +33,39 @@ def fixture_elements(parsed: DataFrame) -> DataFrame:
     return flatten_fixtures(valid_documents(parsed, "fixtures"), keep_empty=True)
 
 
-def documents_in_force(elements: DataFrame) -> DataFrame:
+def fixture_summaries(elements: DataFrame) -> DataFrame:
+    """One row per fixtures document: its key and time, first unfinished fixture,
+    greatest gameweek present and fixture counts per gameweek.
+
+    Everything the clock needs from a document fits in this row, so the
+    table is bounded by the number of polls, not by the size of the season.
+    A fixture without a gameweek sorts after all others.
+    """
+    present = F.col("fixture_id").isNotNull()
+    unfinished = F.when(
+        present & ~F.col("finished"),
+        F.struct(F.col("gameweek").isNull().alias("no_gameweek"), "gameweek", "slot", "started"),
+    )
+    doc_key = ["doc_id", "requested_gameweek", "fetched_at"]
+    per_gameweek = elements.groupBy(*doc_key, "gameweek").agg(
+        F.count("fixture_id").alias("n_total"),
+        F.count_if(present & F.col("started")).alias("n_started"),
+        F.count_if(present & ~F.col("started")).alias("n_not_started"),
+        F.count_if(present & F.col("finished")).alias("n_finished"),
+        F.min(unfinished).alias("first_unfinished"),
+    )
+    counted = F.col("n_total") > 0
+    counts = F.struct("gameweek", "n_total", "n_started", "n_not_started", "n_finished")
+    return per_gameweek.groupBy(*doc_key).agg(
+        F.min("first_unfinished").alias("first_unfinished"),
+        F.max(F.when(counted, F.col("gameweek"))).alias("max_gameweek"),
+        F.collect_list(F.when(counted, counts)).alias("counts"),
+    )
+
+
+def documents_in_force(summaries: DataFrame) -> DataFrame:
     """(snapshot_at, requested_gameweek, doc_id) of the document in force at each snapshot."""
-    docs = elements.select(
-        F.col("requested_gameweek").alias("g"), F.col("fetched_at").alias("t"), "doc_id"
-    ).distinct()
+    docs = summaries.select(F.col("requested_gameweek").alias("g"), F.col("fetched_at").alias("t"), "doc_id")
     # A document key may be a null gameweek; it is a key of its own, so it gets markers too.
     known = F.array_sort(F.collect_set("g"))
     with_null = F.when(F.count_if(F.col("g").isNull()) > 0, F.concat(known, F.array(F.lit(None).cast("int"))))
@@ -56,61 +85,45 @@ def documents_in_force(elements: DataFrame) -> DataFrame:
     )
 
 
-def _document_summaries(elements: DataFrame) -> DataFrame:
-    present = F.col("fixture_id").isNotNull()
-    unfinished = F.when(present & ~F.col("finished"), F.struct("gameweek", "slot", "started"))
-    return elements.groupBy("doc_id").agg(
-        F.min(unfinished).alias("first_unfinished"),
-        F.max(F.when(present, F.col("gameweek"))).alias("max_gameweek"),
-    )
-
-
-def current_gameweek(elements: DataFrame, in_force: DataFrame | None = None) -> DataFrame:
+def current_gameweek(summaries: DataFrame, in_force: DataFrame | None = None) -> DataFrame:
     """Per snapshot: completed_gw, current_gw and whether the first unfinished match started.
 
     When every fixture in force is finished, current and completed are both
     the greatest gameweek present and ``started`` is true.
     """
-    in_force = documents_in_force(elements) if in_force is None else in_force
-    per = in_force.join(_document_summaries(elements), "doc_id").groupBy("snapshot_at").agg(
+    in_force = documents_in_force(summaries) if in_force is None else in_force
+    per = in_force.join(summaries.select("doc_id", "first_unfinished", "max_gameweek"), "doc_id")
+    per = per.groupBy("snapshot_at").agg(
         F.min("first_unfinished").alias("fu"), F.max("max_gameweek").alias("max_gameweek")
     )
     fu = F.col("fu")
     return per.select(
         "snapshot_at",
         F.when(fu.isNull(), F.col("max_gameweek")).otherwise(fu.gameweek - 1).cast("int").alias("completed_gw"),
-        F.coalesce(fu.gameweek, F.col("max_gameweek")).cast("int").alias("current_gw"),
+        F.when(fu.isNull(), F.col("max_gameweek")).otherwise(fu.gameweek).cast("int").alias("current_gw"),
         F.when(fu.isNull(), F.lit(True)).otherwise(fu.started).alias("started"),
     )
 
 
-def gameweek_progress(elements: DataFrame, clock: DataFrame, in_force: DataFrame | None = None) -> DataFrame:
+COUNT_COLUMNS = ("n_total", "n_started", "n_not_started", "n_finished")
+
+
+def gameweek_progress(summaries: DataFrame, clock: DataFrame, in_force: DataFrame | None = None) -> DataFrame:
     """Per snapshot, counts of the current gameweek's fixtures by state, and in_progress."""
-    in_force = documents_in_force(elements) if in_force is None else in_force
-    counts = (
-        elements.where(F.col("fixture_id").isNotNull())
-        .groupBy("doc_id", "gameweek")
-        .agg(
-            F.count("*").alias("n_total"),
-            F.count_if(F.col("started")).alias("n_started"),
-            F.count_if(~F.col("started")).alias("n_not_started"),
-            F.count_if(F.col("finished")).alias("n_finished"),
-        )
-    )
-    current = clock.select("snapshot_at", F.col("current_gw").alias("gameweek"))
+    in_force = documents_in_force(summaries) if in_force is None else in_force
+    current = clock.select("snapshot_at", F.col("current_gw").alias("_current"))
+    counts = summaries.select("doc_id", F.explode("counts").alias("c")).select("doc_id", "c.*")
     matched = (
         in_force.join(current, "snapshot_at")
-        .join(counts, ["doc_id", "gameweek"])
+        .join(counts, "doc_id")
+        .where(F.col("gameweek") == F.col("_current"))
         .groupBy("snapshot_at")
-        .agg(*[F.sum(c).alias(c) for c in ("n_total", "n_started", "n_not_started", "n_finished")])
+        .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
     )
     out = clock.select("snapshot_at").join(matched, "snapshot_at", "left")
     zero = F.lit(0).cast("bigint")
-    n = {c: F.coalesce(F.col(c), zero).alias(c) for c in ("n_total", "n_started", "n_not_started", "n_finished")}
-    res = out.select("snapshot_at", *n.values())
-    return res.withColumn(
-        "in_progress", (F.col("n_started") > 0) & (F.col("n_finished") < F.col("n_total"))
-    )
+    res = out.select("snapshot_at", *[F.coalesce(F.col(c), zero).alias(c) for c in COUNT_COLUMNS])
+    return res.withColumn("in_progress", (F.col("n_started") > 0) & (F.col("n_finished") < F.col("n_total")))
 
 
 def refresh_horizons(clock: DataFrame, progress: DataFrame) -> DataFrame:
@@ -142,13 +155,22 @@ def refresh_due(progress: DataFrame) -> DataFrame:
 
 
 class SeasonClock:
-    """Clock, progress and horizons over one set of parsed documents, built lazily."""
+    """Clock, progress and horizons over one set of parsed documents.
+
+    The per-document summaries and the per-snapshot table are each computed
+    once and checkpointed: both are bounded by the number of polls and are
+    read by every clock table and by the default horizons of other jobs.
+    """
 
     def __init__(self, parsed: DataFrame):
-        self.elements = fixture_elements(parsed)
-        self.in_force = documents_in_force(self.elements)
-        self.clock = current_gameweek(self.elements, self.in_force)
-        self.progress = gameweek_progress(self.elements, self.clock, self.in_force)
+        self.summaries = materialize(fixture_summaries(fixture_elements(parsed)))
+        in_force = documents_in_force(self.summaries)
+        clock = current_gameweek(self.summaries, in_force)
+        progress = gameweek_progress(self.summaries, clock, in_force)
+        # One row per snapshot: small, and read by every table below.
+        snapshots = materialize(clock.join(progress, "snapshot_at"))
+        self.clock = snapshots.select("snapshot_at", "completed_gw", "current_gw", "started")
+        self.progress = snapshots.select("snapshot_at", *COUNT_COLUMNS, "in_progress")
         self.horizons = refresh_horizons(self.clock, self.progress)
 
     def latest(self) -> DataFrame:

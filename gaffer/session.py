@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,3 +27,20 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path for one run of one job, under the shared folder."""
     return f"{shared_root(spark)}/gaffer/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small, reused intermediate once and cut its lineage.
+
+    With a shared folder configured this is a reliable checkpoint there, which
+    survives the loss of executors; without one the DataFrame is returned as
+    it is and recomputed where it is used.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
