@@ -123,11 +123,13 @@ def ranked_rows(managers: DataFrame, history: DataFrame, matched: DataFrame) ->
 
     Keeps ``league_id`` so that callers can filter or partition by league.
     """
-    latest = latest_history_gameweek(history)
     form = gameweek_form(history, with_last=True)
     # A manager has a row at the global latest gameweek exactly when its own
-    # latest gameweek equals it, so eligibility comes from the same aggregate.
-    eligible = managers.join(form.where(F.col("last_gameweek") == F.lit(latest)), "manager_id")
+    # latest gameweek equals it, so eligibility comes from the same aggregate;
+    # the global latest is a scalar subquery over that aggregate, whose
+    # shuffle the main plan reuses.
+    latest = form.agg(F.max("last_gameweek")).scalar()
+    eligible = managers.join(form.where(F.col("last_gameweek") == latest), "manager_id")
     ranked = rank_managers(eligible)
     rows = ranked.join(squad_totals(matched), "manager_id")
     return rows.select(

@@ -43,4 +43,9 @@ def materialize(df: DataFrame) -> DataFrame:
         if not configured:
             return df
         sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    # Persist while checkpointing so the plan runs once, not once more for the checkpoint files.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
