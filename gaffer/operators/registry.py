@@ -80,7 +80,8 @@ def register_leagues(league_docs: DataFrame, leagues: DataFrame) -> tuple[DataFr
     unseen = new_leagues(league_docs, leagues)
     league_rows = flatten_leagues(unseen)
     names = league_rows.select("league_id", "league_name")
-    member_rows = flatten_members(unseen).join(names, "league_id")
+    members = flatten_members(unseen)
+    member_rows = members.join(names, "league_id").select(*members.columns, "league_name")
     return league_rows, member_rows
 
 
