@@ -17,6 +17,7 @@ store works on any file system Spark can write to.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -110,8 +111,18 @@ class TableStore:
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_manifests/seq={seq}")
         return seq
 
+    def write_versions(self, tables: dict[str, DataFrame], label: str) -> dict[str, str]:
+        """Write every table as version ``label`` without committing; returns the paths.
+
+        The writes are independent Spark jobs, so they are submitted together
+        and the scheduler runs their stages side by side.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self.write_version, df, name, label) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def write_tables(self, tables: dict[str, DataFrame], label: str) -> dict[str, str]:
         """Write all ``tables`` as version ``label``, then switch readers to them together."""
-        paths = {name: self.write_version(df, name, label) for name, df in tables.items()}
+        paths = self.write_versions(tables, label)
         self.commit(paths)
         return paths

@@ -196,7 +196,7 @@ def refresh_tables(store: TableStore, landed: Landed, label: str, full: bool) ->
         "player_stats": landed.player_stats.where(F.col("gameweek") <= h),
         "standings": standings_columns(with_points_gap(ranked_rows(landed.managers, synced, matched))),
     }
-    paths = {name: store.write_version(df, name, label) for name, df in tables.items()}
+    paths = store.write_versions(tables, label)
     paths["manager_history"] = history_path
     store.commit(paths)
 
