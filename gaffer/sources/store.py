@@ -2,11 +2,11 @@
 
 Layout under one root folder::
 
-    <root>/<table>/version=<label>/        one Parquet dataset per table version
+    <root>/<table>/version=<label>/        one Parquet dataset per table version or appended part
     <root>/_manifests/seq=<n>/             one small JSON dataset per commit
 
 A commit writes every table version first and then one manifest listing the
-version of every table. Readers take the manifest with the greatest ``seq``,
+version of every table (or, for an append-only table, its parts). Readers take the manifest with the greatest ``seq``,
 so they see all tables of one commit or of the previous one, never a mix; a
 run that fails before its manifest leaves the previous versions in force.
 Version labels are chosen by the caller from the input, so a replayed run
@@ -51,10 +51,12 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # reading -----------------------------------------------------------------
-    def manifest(self) -> dict[str, str]:
-        """Table name to path of the newest commit (empty before the first commit).
+    def manifest(self) -> dict[str, list[str]]:
+        """Table name to the paths of its parts in the newest commit (empty before any).
 
-        The manifest has one row per table, so collecting it is bounded.
+        A replaced table has one part, its version in force; an append-only
+        table has one part per append. The manifest is bounded by the number
+        of tables and appends, so collecting it is fine.
         """
         path = f"{self.root}/_manifests"
         if not _exists(self.spark, path):
@@ -63,8 +65,10 @@ class TableStore:
         latest = m.agg(F.max("seq")).first()[0]
         if latest is None:
             return {}
-        rows = m.where(F.col("seq") == latest).select("table_name", "path").collect()
-        return {r.table_name: r.path for r in rows}
+        parts: dict[str, list[str]] = {}
+        for r in m.where(F.col("seq") == latest).select("table_name", "path").orderBy("path").collect():
+            parts.setdefault(r.table_name, []).append(r.path)
+        return parts
 
     def commits(self) -> int:
         """Number of the newest commit, 0 before the first."""
@@ -75,9 +79,9 @@ class TableStore:
         return int(m.agg(F.max("seq")).first()[0] or 0)
 
     def read(self, name: str) -> DataFrame | None:
-        """The table's version in force, or None when the store does not hold it."""
-        path = self.manifest().get(name)
-        return None if path is None else self.spark.read.parquet(path)
+        """The table in force (all its parts), or None when the store does not hold it."""
+        parts = self.manifest().get(name)
+        return None if not parts else self.spark.read.parquet(*parts)
 
     # writing -----------------------------------------------------------------
     def write_version(self, df: DataFrame, name: str, label: str) -> str:
@@ -100,17 +104,32 @@ class TableStore:
                 return path
             attempt += 1
 
-    def commit(self, paths: dict[str, str], labels: dict[str, str] | None = None) -> int:
-        """Make ``paths`` the versions in force, keeping other tables' versions; returns the seq."""
+    def commit(self, paths: dict[str, str], appended: dict[str, str] | None = None) -> int:
+        """Switch readers to a new state in one step and return its sequence number.
+
+        ``paths`` replace whole tables; ``appended`` adds one part to an
+        append-only table (a part already listed is not added twice, so a
+        replayed append is harmless). Other tables keep their parts.
+        """
         current = self.manifest()
-        current.update(paths)
-        labels = labels or {}
+        for name, path in paths.items():
+            current[name] = [path]
+        for name, path in (appended or {}).items():
+            held = current.setdefault(name, [])
+            if path not in held:
+                held.append(path)
         seq = self.commits() + 1
-        rows = [(n, labels.get(n, p.rsplit("version=", 1)[-1]), p) for n, p in sorted(current.items())]
+        rows = [(n, p.rsplit("version=", 1)[-1], p) for n, ps in sorted(current.items()) for p in ps]
         manifest = self.spark.createDataFrame(rows, _MANIFEST)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_manifests/seq={seq}")
         return seq
 
+    def append(self, df: DataFrame, name: str, label: str) -> str:
+        """Add ``df`` as part ``label`` of the append-only table ``name`` and commit it."""
+        path = self.write_version(df, name, label)
+        self.commit({}, appended={name: path})
+        return path
+
     def write_versions(self, tables: dict[str, DataFrame], label: str) -> dict[str, str]:
         """Write every table as version ``label`` without committing; returns the paths.
 

@@ -51,12 +51,12 @@ def _new_documents(batch: DataFrame, store: TableStore, table: str) -> DataFrame
 
 
 def _append(store: TableStore, table: str, rows: DataFrame, label: str) -> DataFrame:
-    """Write held rows plus ``rows`` as a new version of ``table`` and commit it."""
-    held = store.read(table)
-    merged = rows if held is None else held.unionByName(rows)
-    path = store.write_version(merged, table, label)
-    store.commit({table: path})
-    return store.spark.read.parquet(path)
+    """Append ``rows`` as one part of the append-only ``table`` and return the whole table.
+
+    Only the batch's new rows are written; earlier parts are left as they are.
+    """
+    store.append(rows, table, label)
+    return store.read(table)
 
 
 # quarantine ------------------------------------------------------------------

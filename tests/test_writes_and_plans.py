@@ -66,6 +66,10 @@ def test_store_switches_all_tables_together(spark, scratch):
     assert store.read("t1").count() == 5 and store.read("t2").count() == 3
     path = store.write_version(b, "t1", "v2")
     assert path.endswith("version=v2")
+    store.append(a, "log", "p1")
+    store.append(b, "log", "p2")
+    store.append(b, "log", "p2")  # a replayed append adds nothing
+    assert store.read("log").count() == 8 and store.read("t2").count() == 3
 
 
 def test_full_refresh_rerun_is_identical(spark, test_data_dir, scratch):
@@ -77,8 +81,8 @@ def test_full_refresh_rerun_is_identical(spark, test_data_dir, scratch):
     after = store.manifest()
     assert first == second
     for name in refresh.REFRESHED_TABLES:
-        old_rows = Counter(spark.read.parquet(before[name]).collect())
-        assert Counter(spark.read.parquet(after[name]).collect()) == old_rows, name
+        old_rows = Counter(spark.read.parquet(*before[name]).collect())
+        assert Counter(spark.read.parquet(*after[name]).collect()) == old_rows, name
     assert "leagues" not in store.manifest() and "members" not in store.manifest()
     assert store.read("quarantine").count() == jobs.quarantine_bad_documents(spark, inputs.root).count()
 
