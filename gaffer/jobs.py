@@ -311,7 +311,7 @@ def rank_movement(
     """Position change between two instants (default: mid-way, and the last fetch)."""
     landed = _landed(spark, data_dir)
     t1 = standings.midpoint_of_fetches(landed.raw) if before is None else before
-    t2 = F.lit(landed.raw.agg(F.max("fetched_at")).first()[0]) if after is None else after
+    t2 = landed.raw.agg(F.max("fetched_at")).scalar() if after is None else after
     return standings.rank_movement(standings.standings_as_of(landed, t1), standings.standings_as_of(landed, t2))
 
 

@@ -36,16 +36,10 @@ STANDINGS_COLUMNS = [
 GAP_TIE_ORDER = ["gw", "manager_id"]
 
 
-def latest_history_gameweek(history: DataFrame) -> int | None:
-    """The greatest gameweek of ``history``, evaluated now (None when empty)."""
-    row = history.agg(F.max("gameweek")).first()
-    return None if row is None else row[0]
-
-
-def current_managers(managers: DataFrame, history: DataFrame, latest: int | None = None) -> DataFrame:
+def current_managers(managers: DataFrame, history: DataFrame) -> DataFrame:
     """Managers with at least one history row at the greatest gameweek of ``history``."""
-    latest = latest_history_gameweek(history) if latest is None else latest
-    at_latest = history.where(F.col("gameweek") == F.lit(latest)).select("manager_id")
+    latest = history.agg(F.max("gameweek")).scalar()
+    at_latest = history.where(F.col("gameweek") == latest).select("manager_id")
     return managers.join(at_latest, "manager_id", "left_semi")
 
 
