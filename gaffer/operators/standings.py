@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gaffer.functions import manager_label, rounded_mean, team_label
 from gaffer.operators.ordering import competition_rank, points_gap
+from gaffer.session import materialize
 
 STANDINGS_COLUMNS = [
     "manager_id",
@@ -116,25 +117,47 @@ def ranked_rows(managers: DataFrame, history: DataFrame, matched: DataFrame) ->
     """Standings rows before the points gap: ranked, with totals, form and labels.
 
     Keeps ``league_id`` so that callers can filter or partition by league.
+    The per-manager base (eligible managers with form and squad totals, one
+    row per manager) is checkpointed: rank and gap each read it twice, and
+    without it every read would rerun the document and history plans.
     """
     form = gameweek_form(history, with_last=True)
     # A manager has a row at the global latest gameweek exactly when its own
-    # latest gameweek equals it, so eligibility comes from the same aggregate;
-    # the global latest is a scalar subquery over that aggregate, whose
-    # shuffle the main plan reuses.
+    # latest gameweek equals it, so eligibility comes from the same aggregate.
     latest = form.agg(F.max("last_gameweek")).scalar()
     eligible = managers.join(form.where(F.col("last_gameweek") == latest), "manager_id")
-    ranked = rank_managers(eligible)
-    rows = ranked.join(squad_totals(matched), "manager_id")
-    return rows.select(
+    totals = squad_totals(matched).withColumn("_matched", F.lit(True))
+    base = materialize(
+        eligible.join(totals, "manager_id", "left").select(
+            "manager_id",
+            "league_id",
+            F.col("league_name").alias("league"),
+            team_label("team_name").alias("team_name"),
+            manager_label("first_name", "last_name").alias("manager"),
+            F.col("gw_points").alias("gw"),
+            F.col("overall_points").alias("pts"),
+            "mp",
+            "gs",
+            "a",
+            "cs",
+            "best_gw",
+            "worst_gw",
+            "avg_gw",
+            F.coalesce(F.col("_matched"), F.lit(False)).alias("_matched"),
+        )
+    )
+    # Rank over every eligible manager, then drop those without matched picks:
+    # the rank keeps its holes.
+    ranked = competition_rank(base, "pts", "pos").where(F.col("_matched"))
+    return ranked.select(
         "manager_id",
         "league_id",
         "pos",
-        F.col("league_name").alias("league"),
-        team_label("team_name").alias("team_name"),
-        manager_label("first_name", "last_name").alias("manager"),
-        F.col("gw_points").alias("gw"),
-        F.col("overall_points").alias("pts"),
+        "league",
+        "team_name",
+        "manager",
+        "gw",
+        "pts",
         "mp",
         "gs",
         "a",

@@ -24,6 +24,7 @@ from gaffer.operators.flatten import (
     flatten_player_stats,
 )
 from gaffer.operators.history import sync_history
+from gaffer.session import materialize
 from gaffer.operators.standings import (
     pick_stats,
     ranked_rows,
@@ -127,10 +128,15 @@ class Landed:
         return bool(self.clock.latest_value("in_progress", False))
 
     def history(self, full: bool = False) -> DataFrame:
-        """Stored history upserted with fetched history (see :func:`sync_history`)."""
-        return sync_history(
+        """Stored history upserted with fetched history (see :func:`sync_history`).
+
+        The result is checkpointed: standings read it for form, eligibility
+        and the latest gameweek.
+        """
+        synced = sync_history(
             self.stored_history, self.fetched_history, self.members, self.gap_horizon(), self.full_mode(full)
         )
+        return materialize(synced)
 
     # standings ---------------------------------------------------------------
     def standings_rows(self, full: bool = False) -> DataFrame:

@@ -136,7 +136,13 @@ def test_flagship_plan_has_no_python_or_single_partition_step(spark, test_data_d
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "Aggregate" in lines[i + 1], lines[i + 1]
-    assert "WindowGroupLimit" in plan
+
+
+def test_current_document_choice_limits_before_the_shuffle(spark, test_data_dir):
+    picks = jobs.flatten_picks(spark, f"{test_data_dir}/sf0.001")
+    plan = picks._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "EqualTo(kind,picks)" in plan
 
 
 def test_rerun_counts_match(spark, test_data_dir):
