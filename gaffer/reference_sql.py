@@ -381,7 +381,8 @@ SELECT w.manager_id, w.gameweek,
 FROM wk w JOIN wk p ON p.manager_id = w.manager_id AND p.gameweek = w.gameweek - 1"""
 
 LANDING_FRESHNESS = """
-SELECT kind, date_trunc('hour', fetched_at) AS hour, CAST(count(*) AS BIGINT) AS n_docs,
+SELECT kind, date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+  CAST(count(*) AS BIGINT) AS n_docs,
   CAST(count(*) FILTER (WHERE status <> 200) AS BIGINT) AS n_failed,
   CAST(max(trunc((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000)) AS BIGINT) AS max_delay_s,
   CAST(count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000) AS BIGINT) AS n_late
