@@ -19,6 +19,13 @@ ODD_NAMES = [
     "combined_standings",
     "all_league_tables",
     "squad_changes",
+    "resolve_league",
+    "player_ownership",
+    "landing_freshness",
+    "history_reconciliation",
+    "backfill_history",
+    "parse_manager_ids",
+    "manager_registered",
 ]
 
 
