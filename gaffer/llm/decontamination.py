@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,78 +26,67 @@ BLOCK_CHARS = 20_000_000
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256)
 )
-_BASE, _STEP = 0x9E3779B97F4A7C15 | 1, 0xD6E8FEB86659FD93
-_POWERS: list[np.ndarray] = []
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, kept for the process."""
-    if not _POWERS or len(_POWERS[0]) < size:
-        inverse = pow(_BASE, -1, 1 << 64)
-        _POWERS[:] = [
-            np.multiply.accumulate(np.concatenate(([1], np.full(size - 1, b, np.uint64))).astype(np.uint64))
-            for b in (_BASE, inverse)
-        ]
-    return _POWERS[0], _POWERS[1]
-
-
-def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of every word in already folded bytes."""
-    b = np.frombuffer(b" " + text + b" ", np.uint8)
-    inside = b != 32
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]  # in ``text``
-    up, down = _powers(len(text) + 1)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((b[1:-1].astype(np.uint64) + np.uint64(1)) * up[: len(text)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * down[starts]
-    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_STEP), starts, ends
-
-
-def _windows(hashes: np.ndarray, words: int) -> np.ndarray:
-    """Hash of every run of ``words`` words."""
-    count = max(0, len(hashes) - words + 1)
-    total = np.zeros(count, np.uint64)
-    for k in range(words):
-        total = total * np.uint64(_BASE) + hashes[k : k + count]
-    return total ^ (total >> np.uint64(31))
+def _hashes(windows: np.ndarray) -> np.ndarray:
+    """Hash of each row of word numbers."""
+    total = np.zeros(len(windows), np.uint64)
+    for column in windows.T:
+        total = (total ^ (total >> np.uint64(29))) * _BASE + column
+    return total
 
 
 class Passages:
     """Windows of a block of benchmark items, by number of words and hash."""
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
-        found: dict[int, dict[int, dict[bytes, set]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
+        self.numbers: dict[bytes, int] = {}
+        self.found: dict[int, dict[int, dict[tuple, set]]] = {}
         for name, text in items:
             words = text.encode().translate(_WORD_BYTES).split()
             size = min(window, len(words))
             if not size:
                 continue
-            hashes = _windows(hashed_words(b" ".join(words))[0], size).tolist()
-            for at, value in enumerate(hashes):
-                found[size][value][b" ".join(words[at : at + size])].add(name)
-        self.found = {size: {v: dict(w) for v, w in values.items()} for size, values in found.items()}
+            numbers = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint64)
+            windows = np.lib.stride_tricks.sliding_window_view(numbers, size)
+            held = self.found.setdefault(size, {})
+            for window_words, value in zip(windows.tolist(), _hashes(windows).tolist()):
+                held.setdefault(value, {}).setdefault(tuple(window_words), set()).add(name)
         self.sorted = {size: np.sort(np.array(list(v), np.uint64)) for size, v in self.found.items()}
 
-    def occurrences(self, text: bytes, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-        """Word starts and ends of several joined texts, and (first word, words, items) per verified window.
+    def occurrences(self, texts: list[bytes]) -> tuple[np.ndarray, list[tuple[int, int, set]]]:
+        """Word counts of folded texts, and (first word, words, items) of each verified window over all of them.
 
-        ``limits`` holds the byte at which each text ends; windows never cross one.
+        Words that the benchmark lacks are number 0; a window can't hold one,
+        nor cross from one text into the next.
         """
-        text = text.translate(_WORD_BYTES)
-        hashes, starts, ends = hashed_words(text)
-        owner = np.searchsorted(limits, starts, side="right")
+        split = [t.split() for t in texts]
+        counts = np.array([len(words) for words in split], np.int64)
+        number = self.numbers.get
+        words = np.fromiter((number(w, 0) for some in split for w in some), np.uint64, int(counts.sum()))
+        unknown = np.concatenate(([0], np.cumsum(words == 0)))
+        ends = np.repeat(np.cumsum(counts), counts)
         hits = []
         for size, known in self.sorted.items():
-            values = _windows(hashes, size)
-            place = np.minimum(np.searchsorted(known, values), len(known) - 1)
-            same = (known[place] == values) & (owner[: len(values)] == owner[size - 1 :][: len(values)])
-            for at in np.flatnonzero(same).tolist():
-                words = b" ".join(text[starts[at] : ends[at + size - 1]].split())
-                items = self.found[size][int(values[at])].get(words)
+            # Only runs of words that the benchmark has are worth hashing.
+            starts = np.flatnonzero(unknown[size:] == unknown[: max(0, len(unknown) - size)])
+            starts = starts[starts + size <= ends[starts]]
+            runs = words[starts[:, None] + np.arange(size)]
+            total = _hashes(runs)
+            place = np.minimum(np.searchsorted(known, total), len(known) - 1)
+            for row in np.flatnonzero(known[place] == total).tolist():
+                items = self.found[size][int(total[row])].get(tuple(runs[row].tolist()))
                 if items is not None:
-                    hits.append((at, size, items))
-        return starts, ends, hits
+                    hits.append((int(starts[row]), size, items))
+        return counts, hits
+
+
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word of a folded text, and the byte after it."""
+    inside = np.frombuffer(b" " + text + b" ", np.uint8) > 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
 
 
 def _blocks(benchmark: DataFrame, window: int) -> list:
@@ -127,38 +117,37 @@ def _scan(rows: DataFrame, passages) -> DataFrame:
 
 
 def _with_hits(batch: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
-    texts = texts_of(batch["text"])
-    limits = np.cumsum([len(t) + 1 for t in texts])
-    begins = np.concatenate(([0], limits[:-1]))
-    starts, ends, hits = passages.occurrences(b" ".join(texts), limits)
-    firsts = np.searchsorted(starts, np.concatenate((begins, limits[-1:])))
-    names = [set(x or ()) for x in batch["items"].to_pylist()]
-    covered = np.zeros(len(starts) + 1, np.int64)
-    for row, spans in enumerate(batch["spans"].to_pylist()):
-        for span in spans or ():
-            a, b = np.searchsorted(starts, [begins[row] + span["start"], begins[row] + span["stop"]])
-            covered[a] += 1
-            covered[b] -= 1
+    texts = [t.translate(_WORD_BYTES) for t in texts_of(batch["text"])]
+    counts, hits = passages.occurrences(texts)
+    firsts = np.cumsum(counts) - counts
+    by_row = defaultdict(list)
     for at, size, items in hits:
-        covered[at] += 1
-        covered[at + size] -= 1
-        names[int(np.searchsorted(limits, starts[at], side="right"))] |= items
-    inside = np.cumsum(covered)[:-1] > 0
-    total = np.concatenate(([0], np.cumsum(inside)))
-    # A span is a run of hit words in one text.
-    owner_start = np.zeros(len(starts) + 1, bool)
-    owner_start[firsts] = True
-    opens = np.flatnonzero(inside & (~np.concatenate(([False], inside[:-1])) | owner_start[:-1])) if len(inside) else []
-    closes = np.flatnonzero(inside & (~np.concatenate((inside[1:], [False])) | owner_start[1:])) if len(inside) else []
-    spans: list[list] = [[] for _ in texts]
-    for a, b in zip(opens, closes):
-        row = int(np.searchsorted(limits, starts[a], side="right"))
-        spans[row].append({"start": int(starts[a] - begins[row]), "stop": int(ends[b] - begins[row])})
+        row = int(np.searchsorted(firsts, at, side="right")) - 1
+        by_row[row].append((at - firsts[row], size, items))
+    spans, items = batch["spans"].to_pylist(), batch["items"].to_pylist()
+    covered = pc.fill_null(batch["n_hit"], 0).to_numpy(zero_copy_only=False).copy()
+    for row, found in by_row.items():
+        starts, ends = word_places(texts[row])
+        inside = np.zeros(counts[row], bool)
+        for span in spans[row] or ():
+            inside[(starts >= span["start"]) & (ends <= span["stop"])] = True
+        names = set(items[row] or ())
+        for at, size, some in found:
+            inside[at : at + size] = True
+            names |= some
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
+        spans[row] = [
+            {"start": int(starts[a]), "stop": int(ends[b - 1])} for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())
+        ]
+        items[row] = sorted(n for n in names if n is not None)
+        covered[row] = inside.sum()
     columns = {name: batch[name] for name in batch.schema.names}
-    columns["n_words"] = pa.array(np.diff(firsts), pa.int64())
-    columns["spans"] = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
-    columns["n_hit"] = pa.array(total[firsts[1:]] - total[firsts[:-1]], pa.int64())
-    columns["items"] = pa.array([sorted(x for x in n if x is not None) for n in names], pa.list_(pa.string()))
+    columns["n_words"] = pa.array(counts)
+    columns["spans"] = pa.array(
+        [x or [] for x in spans], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+    )
+    columns["n_hit"] = pa.array(covered, pa.int64())
+    columns["items"] = pa.array([x or [] for x in items], pa.list_(pa.string()))
     return pa.RecordBatch.from_pydict(columns)
 
 

@@ -51,7 +51,7 @@ class LanguageModel:
     table: np.ndarray  # slots x languages
     penalty: float = 2.0
 
-    def proportions(self, texts: list[bytes], rounds: int = 8) -> np.ndarray:
+    def proportions(self, texts: list[bytes], rounds: int = 5) -> np.ndarray:
         """Estimated share of each language in each text; rows without words are all zero."""
         result = np.zeros((len(texts), len(self.names)))
         folded = [_folded(t) for t in texts]
@@ -84,7 +84,7 @@ class LanguageModel:
         order = np.argsort(-shares, axis=1, kind="stable")
         rank = np.argsort(order, axis=1, kind="stable")
         chosen, best = None, None
-        for size in range(1, min(languages, 4) + 1):
+        for size in range(1, min(languages, 3) + 1):
             kept = np.where(rank < size, np.maximum(shares, 1e-6), 0)
             kept /= kept.sum(axis=1, keepdims=True)
             refined, fit = step(kept)

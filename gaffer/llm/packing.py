@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,30 @@ END_OF_DOCUMENT = 1
 #: Words whose ids a process remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 _SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+#: Bytes of ASCII and of the letters that UTF-8 writes with a leading C3; the rest needs a closer look.
+_COMMON = bytes([*range(128), *range(0x80, 0xC0), 0xC3])
+_RARE_SIGNS = (b"\xc3\x97", b"\xc3\xb7")
+#: Letters and digits to "a", sentence marks to a full stop, white space to a space, other marks to "x".
+_SHAPE = bytes(
+    32 if c < 33 else 46 if c in b".," else 97 if c > 127 or chr(c).isalnum() else 120 for c in range(256)
+)
 
 
-def _byte_letters() -> list[str]:
-    """The printable character that byte-level vocabularies write for each byte."""
+def _byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte that has none of its own."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in plain else next(others)) for b in range(256)]
+    return {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in plain)}
+
+
+def _split_marks(text: bytes) -> bytes:
+    """Put a space before single sentence marks that end a word, which the vocabulary never joins to it.
+
+    Words then repeat far more often, and their ids need not be looked up anew.
+    """
+    shape = text.translate(_SHAPE)
+    if b".." in shape or b"x." in shape or text.translate(None, _COMMON) or any(s in text for s in _RARE_SIGNS):
+        return _SENTENCE_MARK.sub(rb" \1", text)
+    return text.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
 
 
 class WordIds(dict):
@@ -44,26 +62,30 @@ class WordIds(dict):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.letters = _byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
-        return ids
+        ids = self._ids(word.decode())
+        packed = self[word] = pack_ids(f"<{len(ids)}I", *ids)
+        return packed
 
     def _ids(self, word: str) -> list[int]:
+        text = word
         if word.isalpha() and max(word) < "ɐ":  # one run of Latin letters is one unit of the vocabulary
-            lower = "".join(c.lower() for c in unicodedata.normalize("NFC", word))
-            if lower.isalpha():
-                units = "".join(self.letters[b] for b in lower.encode())
-                return [token.id for token in self.tokenizer.model.tokenize(units)]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+            word = unicodedata.normalize("NFC", word).lower()
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(self.letters) if word.isalpha() else ""
+            if word:
+                return [token.id for token in self.model.tokenize(word)]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a whole UTF-8 text."""
         if b"<|" not in text:  # lower case could turn other text into a special token
-            text = _SENTENCE_MARK.sub(rb" \1", text.lower())
+            text = _split_marks(text.lower())
         return b"".join(map(self.__getitem__, text.split()))
 
 

@@ -21,7 +21,8 @@ from gaffer.llm.common import chunks, map_batches, texts_of
 _UPPER = bytes(range(65, 91))
 _DIGITS = bytes(range(48, 58))
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in ".,;:'\"()-?")
-_ASCII_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+#: White space to a space, ASCII marks to a full stop, anything else to a letter.
+_SHAPE = bytes(32 if c < 33 else 46 if c < 128 and not chr(c).isalnum() else 97 for c in range(256))
 
 FEATURES = (
     "upper-case bytes",
@@ -41,7 +42,8 @@ def features(text: bytes) -> list[float]:
     words = text.split()
     size, count = max(1, len(text)), max(1, len(words))
     without = lambda drop: size - len(text.translate(None, drop)) if text else 0
-    lone = sum(1 for w in words if len(w) < 4 and not w.strip(_ASCII_MARKS))
+    shape = text.translate(_SHAPE)
+    lone = sum(map(shape.count, (b" . ", b" .. ", b" ... ")))
     lines = [line for line in text.split(b"\n") if line]
     shares = (
         without(_UPPER) / size,
@@ -75,7 +77,7 @@ class QualityModel:
         return np.column_stack([units, np.ones(len(x))]) @ self.out, units, x
 
 
-def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500) -> QualityModel:
+def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500) -> QualityModel:
     """Minimise the non-negative unbiased risk over feature rows.
 
     ``prior`` is the share of good documents in ``unlabelled``. The risk of
@@ -93,31 +95,27 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, step
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     good, mixed = (positive - mean) / scale, (unlabelled - mean) / scale
 
-    def gradients(x: np.ndarray, sign: float) -> tuple[float, list[np.ndarray]]:
-        """Mean logistic loss of answering ``sign`` and its gradients."""
-        value, act, with_one = model._forward(x)
-        margin = np.clip(sign * value, -30, 30)
-        slope = -sign / (1 + np.exp(margin)) / len(x)
-        back = np.outer(slope, model.out[:-1]) * (act > 0)
-        return float(np.log1p(np.exp(-margin)).mean()), [
-            with_one.T @ back,
-            np.append(act.T @ slope, slope.sum()),
-        ]
+    def gradients(slope: np.ndarray, units: np.ndarray, with_one: np.ndarray) -> list[np.ndarray]:
+        """Gradients of the parameters from the slope of the loss at each row."""
+        back = np.outer(slope, model.out[:-1]) * (units > 0)
+        return [with_one.T @ back, np.append(units.T @ slope, slope.sum())]
 
     for step in range(1, steps + 1):
-        _, as_good = gradients(good, 1.0)
-        good_as_bad, grad_bad = gradients(good, -1.0)
-        mixed_as_bad, grad_mixed = gradients(mixed, -1.0)
-        rest = mixed_as_bad - prior * good_as_bad
-        if rest >= 0:
-            total = [prior * a - prior * b + m for a, b, m in zip(as_good, grad_bad, grad_mixed)]
+        of_good, *good_units = model._forward(good)
+        of_mixed, *mixed_units = model._forward(mixed)
+        chance_good, chance_mixed = (1 / (1 + np.exp(-np.clip(v, -30, 30))) for v in (of_good, of_mixed))
+        # Logistic losses of taking rows for bad ones; their slope is the chance of good.
+        rest = -np.log(1 - chance_mixed + 1e-12).mean() + prior * np.log(1 - chance_good + 1e-12).mean()
+        if rest >= 0:  # the slopes of both losses of the good rows add up to -1
+            on_good, on_mixed = np.full(len(good), -prior / len(good)), chance_mixed / len(mixed)
         else:
-            total = [prior * b - m for b, m in zip(grad_bad, grad_mixed)]
+            on_good, on_mixed = prior * chance_good / len(good), -chance_mixed / len(mixed)
+        total = [g + m for g, m in zip(gradients(on_good, *good_units), gradients(on_mixed, *mixed_units))]
         for p, g, (first, second) in zip(parameters, total, moments):
             g = g + 1e-4 * p
             first += 0.1 * (g - first)
             second += 0.001 * (g * g - second)
-            p -= 0.01 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+            p -= 0.02 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return model
 
 

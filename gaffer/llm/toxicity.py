@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
@@ -51,11 +52,17 @@ def _folding() -> dict[int, str]:
 
 
 _FOLDING = _folding()
+#: The same table for Latin-1 bytes, which nearly all Western text fits; marks that fold to nothing stay out of it.
+_LATIN = "".join(chr(c) if c == 0xAD else chr(c).lower().translate(_FOLDING) for c in range(256)).encode("latin-1")
 
 
 def folded(text: str) -> str:
     """Folded words of ``text``, each with a space before and after it."""
-    return f" {' '.join(text.lower().translate(_FOLDING).split())} "
+    try:
+        text = text.encode("latin-1").translate(_LATIN, b"\xad").decode("latin-1")
+    except UnicodeEncodeError:
+        text = text.lower().translate(_FOLDING)
+    return f" {' '.join(text.split())} "
 
 
 @dataclass(frozen=True)
@@ -109,38 +116,54 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * math.log1p(density) + self.offset))))
 
 
-def _patterns(text: str) -> set[str]:
-    words = {w for w in folded(text).split() if 3 <= len(w) <= 40 and not w.isdigit()}
-    return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in BEGINNING_LETTERS if len(w) > n}
+def _patterns(text: str) -> dict[str, int]:
+    """Patterns of a text, each with a checksum of the word before it where it first stands."""
+    words = folded(text).split()
+    first = dict(zip(reversed(words), reversed(["", *words[:-1]])))
+    found = {}
+    for word, before in first.items():
+        if 3 <= len(word) <= 40 and not word.isdigit():
+            context = crc32(before.encode())
+            found[f" {word} "] = context
+            for n in BEGINNING_LETTERS:
+                if len(word) > n:
+                    found[f" {word[:n]}"] = context
+    return found
 
 
 def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents per pattern and label, added up over what one task reads, in bounded parts."""
+    """Clean documents, and the first contexts in toxic ones, for each pattern that one task reads."""
 
-    def emit(counts: tuple[Counter, Counter]) -> pa.RecordBatch:
-        keys = list(counts[0].keys() | counts[1].keys())
-        return pa.RecordBatch.from_pydict(
-            {"pattern": keys, "clean": [counts[0][k] for k in keys], "toxic": [counts[1][k] for k in keys]}
-        )
+    def emit() -> pa.RecordBatch:
+        keys = list(clean.keys() | toxic.keys())
+        contexts = pa.array([list(toxic.get(k, ())) for k in keys], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_pydict({"pattern": keys, "clean": [clean[k] for k in keys], "toxic": contexts})
 
-    counts = (Counter(), Counter())
+    clean, toxic = Counter(), defaultdict(set)
     for batch in batches:
         for text, label in zip(texts_of(batch["text"]), batch["label"].to_pylist()):
-            counts[label > 0].update(_patterns(text.decode()))
-            if len(counts[0]) + len(counts[1]) > 400_000:
-                yield emit(counts)
-                counts = (Counter(), Counter())
-    yield emit(counts)
+            found = _patterns(text.decode())
+            if label > 0:
+                for pattern, context in found.items():
+                    toxic[pattern].add(context)
+            else:
+                clean.update(found.keys())
+            if len(clean) + len(toxic) > 400_000:
+                yield emit()
+                clean, toxic = Counter(), defaultdict(set)
+    yield emit()
 
 
 def learn_lexicon(
-    labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, max_entries: int = 5000, min_documents: int = 3
+    labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, max_entries: int = 5000, min_contexts: int = 3
 ) -> Lexicon:
     """Learn patterns and the score curve from ``text`` and ``label`` (1 toxic, 0 not).
 
-    Copies of a text count once. An entry must stand in ``min_documents``
-    toxic documents and be at least twenty times as frequent there as in
-    others; at most ``max_entries`` are kept, the heaviest first. Without
+    What counts for an entry is not how many toxic documents hold it but after
+    how many different words it stands in them, so that a group of near copies
+    adds no chance words. It needs ``min_contexts`` of them, or one for every
+    two hundred toxic documents, and twenty times the frequency it has in other
+    documents; at most ``max_entries`` are kept, the heaviest first. Without
     toxic examples the lexicon is empty and every text scores low.
     """
     texts = saved(labelled.dropna().groupBy("text").agg(F.max("label").alias("label")), "toxicity-sample")
@@ -148,10 +171,10 @@ def learn_lexicon(
     toxic, clean = sum(n for k, n in sizes.items() if k > 0), sizes.get(0, 0)
     ratio = ((F.col("toxic") + 0.1) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
     entries = (
-        texts.mapInArrow(_count_patterns, "pattern string, clean long, toxic long")
+        texts.mapInArrow(_count_patterns, "pattern string, clean long, toxic array<long>")
         .groupBy("pattern")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= max(min_documents, toxic // 500))
+        .agg(F.sum("clean").alias("clean"), F.size(F.array_distinct(F.flatten(F.collect_list("toxic")))).alias("toxic"))
+        .where(F.col("toxic") >= max(min_contexts, toxic // 200))
         .select("pattern", "toxic", ratio.alias("ratio"))
         .where("ratio >= 20")
         .orderBy(F.desc(F.col("ratio")), "pattern")
