@@ -83,8 +83,21 @@ def fingerprint_links(fps: DataFrame, max_bits: int = 2, bucket_rows: int = BUCK
         raise ValueError("max_bits must be 0, 1 or 2")
     if max_bits == 0:
         return fps.select(F.col("fp").alias("a"), F.col("fp").alias("b")).limit(0)
-    keys = saved(_variants(fps).groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "simhash-keys")
-    shared = saved(_variants(fps).join(keys, "key"), "simhash-variants")
+    keys = saved(
+        _variants(fps)
+        .groupBy("key")
+        .agg(F.count("*").alias("n"), F.min("fp").alias("lo"), F.max("fp").alias("hi"), F.bit_xor("fp").alias("all"))
+        .where("n > 1"),
+        "simhash-keys",
+    )
+    # Two or three fingerprints are told by their extremes and their exclusive or, without a join.
+    middle = F.when(F.col("n") == 3, F.expr("lo ^ hi ^ all"))
+    sides = [("lo", "hi"), ("lo", "mid"), ("mid", "hi")]
+    paired = F.explode(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in sides])).alias("pair")
+    small = keys.where("n <= 3").withColumn("mid", middle).select(paired).select("pair.*")
+    small = small.where(_differing("a", "b") <= max_bits)
+    fuller = saved(keys.where("n > 3").select("key", "n"), "simhash-fuller-keys")
+    shared = saved(_variants(fps).join(fuller, "key"), "simhash-variants")
     few = shared.where(F.col("n") <= bucket_rows)
     left, right = few.select("key", "slot", F.col("fp").alias("a")), few.select("key", F.col("fp").alias("b"))
     # Equal halves meet under all 32 wildcards; only the first of those keys reports them.
@@ -94,7 +107,7 @@ def fingerprint_links(fps: DataFrame, max_bits: int = 2, bucket_rows: int = BUCK
         (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & (_differing("a", "b") <= max_bits) & reported,
     ).select("a", "b")
     full = shared.where(F.col("n") > bucket_rows).select("fp").distinct()
-    return met.union(_neighbour_links(full, max_bits)).distinct()
+    return small.union(met).union(_neighbour_links(full, max_bits)).distinct()
 
 
 def _neighbour_links(fps: DataFrame, max_bits: int) -> DataFrame:
