@@ -87,31 +87,55 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"first_id": some["first_id"], "keys": pa.array(keys.tolist())})
 
 
-def _compare(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, x: np.ndarray, key: int, threshold: float):
-    """Links found in one bucket block: per vector the linked copies, and the smallest id of its group."""
+def _linked_pairs(x: np.ndarray, left: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of vectors that link, each pair both ways; only across the two sides if there are two."""
     near = x @ x.T >= threshold
-    np.fill_diagonal(near, False)
-    if not near.any():
-        return None
     near |= near.T
+    np.fill_diagonal(near, False)
+    return np.nonzero(near if left.all() else near & (left[:, None] != left[None, :]))
+
+
+def _smallest_around(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest id that links ``a``-``b`` reach from each position."""
     label = ids.copy()
-    while True:  # the smallest id spreads along the links of the block
-        spread = np.minimum(label, np.where(near, label[None, :], np.iinfo(np.int64).max).min(axis=1))
+    while True:
+        spread = label.copy()
+        np.minimum.at(spread, a, label[b])
         if (spread == label).all():
-            break
+            return label
         label = spread
-    a, b = np.nonzero(near if left.all() else near & (left[:, None] != left[None, :]))
-    # A pair that meets in several buckets is counted in the one with the smallest key.
+
+
+def _found_links(rows: pa.Table, bounds: np.ndarray, threshold: float) -> pa.RecordBatch:
+    """Links of all bucket blocks in ``rows``: per vector the linked copies, and the smallest id around it.
+
+    A pair that meets in several buckets is counted in the one with the smallest key.
+    """
+    ids, copies, key, block, one, two = (
+        rows[c].to_numpy() for c in ("first_id", "copies", "key", "block", "one", "two")
+    )
+    left = (one == two) | (block == one)
+    vectors = rows["embedding"].combine_chunks()
+    pairs = [np.zeros((2, 0), np.int64)]
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        if b - a > 1 and (one[a] == two[a] or left[a:b].any() and not left[a:b].all()):
+            pairs.append(np.array(_linked_pairs(_units(vectors.slice(a, b - a)), left[a:b], threshold)) + a)
+    a, b = np.concatenate(pairs, axis=1)
     used, place = np.unique(np.concatenate((a, b)), return_inverse=True)
-    keys = bucket_keys(x[used])
-    of_a, of_b = keys[place[: len(a)]], keys[place[len(a) :]]
-    smallest = np.full(len(a), np.iinfo(np.int64).max)
-    for k in range(keys.shape[1]):
-        common = (of_b == of_a[:, k : k + 1]).any(axis=1)
-        smallest = np.where(common, np.minimum(smallest, of_a[:, k]), smallest)
-    own = smallest == key
-    links = np.bincount(a[own], weights=copies[b[own]], minlength=len(ids)).astype(np.int64)
-    return links, label
+    links = np.zeros(len(ids), np.int64)
+    if len(used):
+        keys = bucket_keys(_units(vectors.take(pa.array(used))))
+        for at in range(0, len(a), 1 << 18):
+            some = slice(at, at + (1 << 18))
+            of_a, of_b = keys[place[: len(a)][some]], keys[place[len(a) :][some]]
+            smallest = np.full(len(of_a), np.iinfo(np.int64).max)
+            for k in range(keys.shape[1]):
+                common = (of_b == of_a[:, k : k + 1]).any(axis=1)
+                smallest = np.where(common, np.minimum(smallest, of_a[:, k]), smallest)
+            own = smallest == key[a[some]]
+            np.add.at(links, a[some][own], copies[b[some][own]])
+    roots = _smallest_around(ids, a, b)
+    return pa.RecordBatch.from_pydict({"first_id": ids[used], "links": links[used], "root": roots[used]})
 
 
 def _compare_blocks(threshold: float):
@@ -119,45 +143,25 @@ def _compare_blocks(threshold: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-
-        def blocks(table: pa.Table, last: bool):
-            key, one, two = (table[c].to_numpy() for c in ("key", "one", "two"))
-            change = np.flatnonzero((key[1:] != key[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])) + 1
-            bounds = np.concatenate(([0], change, [len(key)] if last else []))
-            return bounds.astype(int), int(bounds[-1])
-
-        def results(table: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-            ids, copies, key = (table[c].to_numpy() for c in ("first_id", "copies", "key"))
-            left = (table["block"].to_numpy() == table["one"].to_numpy()) & (
-                table["one"].to_numpy() != table["two"].to_numpy()
-            )
-            alone = table["one"].to_numpy() == table["two"].to_numpy()
-            vectors = table["embedding"].combine_chunks()
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                if b - a < 2:
-                    continue
-                side = np.ones(b - a, bool) if alone[a] else left[a:b]
-                if not alone[a] and side.all():
-                    continue
-                found = _compare(ids[a:b], copies[a:b], side, _units(vectors.slice(a, b - a)), int(key[a]), threshold)
-                if found is not None:
-                    some = found[0].astype(bool) | (found[1] != ids[a:b])
-                    yield pa.RecordBatch.from_pydict(
-                        {"first_id": ids[a:b][some], "links": found[0][some], "root": found[1][some]}
-                    )
-
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            bounds, rest = blocks(held, False)
-            yield from results(held, bounds)
-            held = held.slice(rest)
-        if held is not None and len(held):
-            yield from results(held, blocks(held, True)[0])
+            bounds = _block_starts(held)
+            yield _found_links(held, bounds, threshold)
+            held = held.slice(int(bounds[-1]))
+        if held is not None:
+            yield _found_links(held, np.append(_block_starts(held), len(held)), threshold)
 
     return run
 
 
+def _block_starts(rows: pa.Table) -> np.ndarray:
+    """First row of each bucket block."""
+    key, one, two = (rows[c].to_numpy() for c in ("key", "one", "two"))
+    change = (key[1:] != key[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    return np.concatenate(([0], np.flatnonzero(change) + 1)).astype(np.int64)
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` per row of ``vectors`` (``vec_id, embedding``).
 
