@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaffer.session import new_run_folder
 
 #: Text bytes handled at once inside a task; a longer single text is still handled whole.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:

@@ -24,7 +24,7 @@ from gaffer.llm.common import chunks, saved, texts_of
 
 END_OF_DOCUMENT = 1
 #: Words whose ids a process remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 _SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 #: Bytes of ASCII and of the letters that UTF-8 writes with a leading C3; the rest needs a closer look.
 _COMMON = bytes([*range(128), *range(0x80, 0xC0), 0xC3])
