@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from gaffer.llm.common import chunks, saved, texts_of
 
 END_OF_DOCUMENT = 1
-#: Words whose ids a process remembers before it starts afresh.
+#: Words whose ids a process collects before it drops those it has not met since the last time.
 REMEMBERED_WORDS = 300_000
 _SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 #: Bytes of ASCII and of the letters that UTF-8 writes with a leading C3; the rest needs a closer look.
@@ -64,12 +64,17 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self._ids(word.decode())
-        packed = self[word] = pack_ids(f"<{len(ids)}I", *ids)
+        packed = self.older.get(word)
+        if packed is None:
+            ids = self._ids(word.decode())
+            packed = pack_ids(f"<{len(ids)}I", *ids)
+        self[word] = packed
         return packed
 
     def _ids(self, word: str) -> list[int]:
