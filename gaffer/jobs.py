@@ -26,17 +26,25 @@ from gaffer.session import new_run_folder
 from gaffer.sources import documents as docs
 from gaffer.sources.export import export_csv, read_export
 from gaffer.sources.store import TableStore
-from gaffer.sources.tables import SCHEMAS, Inputs
+from gaffer.sources.tables import HISTORY_COLUMNS, SCHEMAS, Inputs
 
 
 def _landed(spark: SparkSession, data_dir: str, as_of: datetime | Column | None = None) -> Landed:
     return Landed(Inputs(spark, data_dir), as_of)
 
 
+def _written(spark: SparkSession, purpose: str, tables: dict[str, DataFrame]) -> TableStore:
+    """A fresh store that holds ``tables`` as one committed version."""
+    store = TableStore(spark, new_run_folder(spark, purpose))
+    store.write_tables(tables, refresh.run_label())
+    return store
+
+
 # documents -------------------------------------------------------------------
 def quarantine_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable landed documents with the reason: status, malformed or shape."""
-    return docs.quarantine(Inputs(spark, data_dir).raw_docs)
+    """Write unusable landed documents, with the reason, to a quarantine table and return it."""
+    store = _written(spark, "quarantine", {"quarantine": docs.quarantine(Inputs(spark, data_dir).raw_docs)})
+    return store.read("quarantine")
 
 
 def successful_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +119,11 @@ def current_gameweek(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir).clock.clock
 
 
+def fixture_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls at which each fixture was first seen, started and finished."""
+    return season.fixture_state_changes(_landed(spark, data_dir).fixtures)
+
+
 def gameweek_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: the current gameweek's fixtures by state and the in-progress flag."""
     return _landed(spark, data_dir).clock.progress
@@ -168,8 +181,9 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_history(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
-    """Stored history upserted with fetched history (gap fill, or full reload)."""
-    return _landed(spark, data_dir).history(full)
+    """Write stored history upserted with fetched history (gap fill, or full reload) as a new version."""
+    history = _landed(spark, data_dir).history(full).select(*HISTORY_COLUMNS)
+    return _written(spark, "history", {"manager_history": history}).read("manager_history")
 
 
 def sync_history_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,10 +226,27 @@ def resolve_league(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Membership rows of leagues to admit, with the league name."""
+    """Admit unseen leagues with all their members; returns the new memberships with the league name."""
+    landed = _landed(spark, data_dir)
+    store = TableStore(spark, new_run_folder(spark, "registry"))
+    paths, _, added = refresh.admit_leagues(
+        store, landed.current("league"), landed.leagues, landed.members, refresh.run_label()
+    )
+    if paths:
+        store.commit(paths)
+    return added
+
+
+def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Managers who joined, left or kept each registered league, by its current document."""
+    landed = _landed(spark, data_dir)
+    return registry.registry_reconciliation(landed.current("league"), landed.leagues, landed.members)
+
+
+def free_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players that no manager of a league holds, ranked by season points."""
     landed = _landed(spark, data_dir)
-    _, member_rows = registry.register_leagues(landed.current("league"), landed.leagues)
-    return member_rows
+    return insights.free_agents(landed.picks, landed.player_stats, landed.members, landed.member_rows)
 
 
 def onboard_managers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,3 +205,14 @@ def pending_fixture_requests(parsed: DataFrame, clock: DataFrame) -> DataFrame:
     current = latest.where(F.col("gameweek").isNotNull()).select(F.col("gameweek").cast("int"))
     wanted = missing.unionByName(current).distinct()
     return wanted.select("gameweek", request_path("fixtures", gameweek="gameweek").alias("path"))
+
+
+def fixture_state_changes(fixtures: DataFrame) -> DataFrame:
+    """Per fixture: its newest gameweek and the polls that first showed it, started and finished."""
+    newest = F.max_by("gameweek", F.struct("fetched_at", "doc_id", "slot"))
+    return fixtures.groupBy("fixture_id").agg(
+        newest.alias("gameweek"),
+        F.min("fetched_at").alias("first_seen_at"),
+        F.min(F.when(F.col("started"), F.col("fetched_at"))).alias("started_at"),
+        F.min(F.when(F.col("finished"), F.col("fetched_at"))).alias("finished_at"),
+    )

@@ -37,8 +37,9 @@ def flatten_managers(entry_docs: DataFrame, members: DataFrame, leagues: DataFra
         num(e, "$.entry.transactions_event").alias("transactions_event"),
         num(e, "$.entry.transactions_total").alias("transactions_total"),
     )
-    names = leagues.select("league_id", F.col("league_name").alias("_league_name"))
-    named = profiles.join(names, "league_id", "left")
+    names = leagues.select(F.col("league_id").alias("_league"), F.col("league_name").alias("_league_name"))
+    # Managers without a league get a null key, which matches nothing and meets in no single task.
+    named = profiles.join(names, F.when(F.col("league_id") != 0, F.col("league_id")) == F.col("_league"), "left")
     return named.select(
         "manager_id",
         F.coalesce(F.col("_league_name"), F.lit("")).alias("league_name"),

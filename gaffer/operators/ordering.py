@@ -7,8 +7,8 @@ aggregates instead:
 * competition rank and points gap only depend on the distinct values being
   ranked, so they are computed over the per-value counts (a table bounded by
   the number of distinct point totals) and joined back;
-* row numbering over a total order uses range partitioning, per-partition
-  counts (one row per partition) and offsets;
+* row numbering over a total order uses one written copy of the range-partitioned
+  rows, per-partition counts (one row per partition) and offsets;
 * "value of the previous row" uses a two-level scheme: a window within a
   coarse bucket of the order key, plus the last value of the preceding
   bucket from a table with one row per bucket.
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaffer.session import saved
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -62,9 +64,10 @@ def points_gap(
 def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_no") -> DataFrame:
     """Add ``out`` = 1-based position of each row in ``order``, which must be a total order.
 
-    Rows are range-partitioned on the order and sorted within partitions;
-    each partition's rows are counted (one row per partition, broadcast) and
-    a running offset makes the local positions global.
+    Rows are range-partitioned on the order, sorted within partitions and
+    written once with their partition and local position. Both the partition
+    sizes (one row each, broadcast) and the rows come from that copy: planned
+    twice, the range bounds would be sampled twice and could disagree.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
@@ -72,6 +75,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "row_no") ->
         F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_part"),
         (F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))).alias("_local"),
     )
+    tagged = saved(tagged, "numbering")
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

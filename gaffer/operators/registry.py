@@ -85,6 +85,18 @@ def register_leagues(league_docs: DataFrame, leagues: DataFrame) -> tuple[DataFr
     return league_rows, member_rows
 
 
+def registry_reconciliation(league_docs: DataFrame, leagues: DataFrame, members: DataFrame) -> DataFrame:
+    """``joined``, ``left`` or ``kept`` per manager of each registered league that has a current document."""
+    covered = league_docs.select("league_id").join(leagues.select("league_id"), "league_id", "left_semi").distinct()
+    keys = ["league_id", "manager_id"]
+    held = members.select(*keys).dropna().withColumn("held", F.lit(True))
+    listed = flatten_members(league_docs).select(*keys).withColumn("held", F.lit(False))
+    both = held.unionByName(listed).join(covered, "league_id", "left_semi").groupBy(*keys)
+    seen = both.agg(F.bool_or("held").alias("held"), F.bool_or(~F.col("held")).alias("listed"))
+    status = F.when(~F.col("held"), "joined").when(~F.col("listed"), "left").otherwise("kept")
+    return seen.select(*keys, status.alias("status"))
+
+
 def refresh_requests(members: DataFrame, horizon: Column | int) -> DataFrame:
     """Every document one refresh requests, up to the load horizon.
 

@@ -7,7 +7,8 @@ with one manifest, so a failed run leaves the previous versions in force.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,9 @@ REFRESHED_TABLES = ("managers", "picks", "player_stats", "manager_history")
 REGISTRY_TABLES = ("leagues", "members")
 
 
-def input_label(raw: DataFrame, *others: DataFrame) -> str:
-    """A version label that names the input: counts and the greatest doc_id and landing time.
-
-    Rerunning on the same input gives the same label, so the same versions.
-    """
-    row = raw.agg(F.count("*"), F.max("doc_id"), F.max("landed_at")).first()
-    parts = [str(v) for v in row]
-    parts += [str(o.count()) for o in others]
-    return "in-" + hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+def run_label() -> str:
+    """A version label of its own for each run; pass an earlier run's label to replay that run."""
+    return f"run-{uuid.uuid4().hex}"
 
 
 class Registry:
@@ -45,6 +40,19 @@ class Registry:
         return held if held is not None else self.inputs.table(name)
 
 
+def refreshed_tables(landed: Landed) -> dict[str, DataFrame]:
+    """Managers, picks, statistics and history up to the load horizon, and the documents that were rejected."""
+    h = landed.load_horizon()
+    registered = landed.members.select("manager_id").distinct()
+    return {
+        "managers": landed.managers,
+        "picks": landed.picks.join(registered, "manager_id", "left_semi").where(F.col("gameweek") <= h),
+        "player_stats": landed.player_stats.where(F.col("gameweek") <= h),
+        "manager_history": landed.history().select(*HISTORY_COLUMNS),
+        "quarantine": quarantine(landed.raw),
+    }
+
+
 def full_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, label: str | None = None) -> DataFrame:
     """Rebuild managers, picks, statistics and history up to the load horizon.
 
@@ -61,27 +69,34 @@ def full_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, label:
         leagues=reg.table("leagues"),
         stored_history=reg.table("manager_history"),
     )
-    h = landed.load_horizon()
-    registered = landed.members.select("manager_id").distinct()
-    tables = {
-        "managers": landed.managers,
-        "picks": landed.picks.join(registered, "manager_id", "left_semi").where(F.col("gameweek") <= h),
-        "player_stats": landed.player_stats.where(F.col("gameweek") <= h),
-        "manager_history": landed.history().select(*HISTORY_COLUMNS),
-        "quarantine": quarantine(landed.raw),
-    }
-    label = label or input_label(landed.raw, landed.members, landed.stored_history)
-    paths = store.write_tables(tables, label)
+    paths = store.write_tables(refreshed_tables(landed), label or run_label())
     counts = [
         spark.read.parquet(paths[name]).agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows"
         )
         for name in REFRESHED_TABLES
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
+
+def admit_leagues(
+    store: TableStore, league_docs: DataFrame, leagues: DataFrame, members: DataFrame, label: str
+) -> tuple[dict[str, str], DataFrame, DataFrame]:
+    """Write registry versions with the unseen leagues of ``league_docs`` and all their members.
+
+    Returns the paths to commit (none when every league is known) and the
+    added league and membership rows, the latter with ``league_name``.
+    """
+    league_rows, member_rows = register_leagues(league_docs, leagues)
+    staged = store.write_versions({"new_leagues": league_rows, "new_members": member_rows}, label)
+    added_leagues, added_members = (store.spark.read.parquet(staged[n]) for n in ("new_leagues", "new_members"))
+    if added_leagues.isEmpty():
+        return {}, added_leagues, added_members
+    registry = {
+        "leagues": leagues.select(*LEAGUE_COLUMNS).unionByName(added_leagues.select(*LEAGUE_COLUMNS)),
+        "members": members.select(*MEMBER_COLUMNS).unionByName(added_members.select(*MEMBER_COLUMNS)),
+    }
+    return store.write_versions(registry, label), added_leagues, added_members
 
 
 def onboard_managers(
@@ -92,14 +107,16 @@ def onboard_managers(
     Each unknown id is resolved through its newest entry lookup; a valid
     id's league is admitted with all its members when the registry lacks it
     and a current league document exists, once however many ids name it.
-    New registry versions are committed together; when members were added,
-    managers, picks and history are refreshed against the new registry.
+    When members were added, managers, picks and history are refreshed against
+    the new registry, and one commit switches readers to all of it: a run that
+    stops before leaves the old tables, and the next one starts over.
     Returns one row per unregistered id with the league's final status.
     """
     reg = Registry(store, inputs)
     leagues = reg.table("leagues")
     members = reg.table("members")
-    landed = Landed(raw=inputs.raw_docs, members=members, leagues=leagues, stored_history=reg.table("manager_history"))
+    history = reg.table("manager_history")
+    landed = Landed(raw=inputs.raw_docs, members=members, leagues=leagues, stored_history=history)
 
     unknown = requested_ids(inputs.id_requests).join(members.select("manager_id"), "manager_id", "left_anti")
     resolved = unknown.join(resolve_league(landed.parsed), "manager_id", "left").select(
@@ -109,28 +126,19 @@ def onboard_managers(
     )
     wanted = resolved.where(F.col("valid")).select("league_id").distinct()
     candidates = landed.current("league").join(wanted, "league_id", "left_semi")
-    new_league_rows, new_member_rows = register_leagues(candidates, leagues)
 
-    label = label or input_label(inputs.raw_docs, inputs.id_requests, leagues, members)
-    staged = {
-        "new_leagues": new_league_rows.select(*LEAGUE_COLUMNS),
-        "new_members": new_member_rows.select(*MEMBER_COLUMNS),
-    }
-    staged_paths = {n: store.write_version(df, n, label) for n, df in staged.items()}
-    added_leagues = spark.read.parquet(staged_paths["new_leagues"])
-    added_members = spark.read.parquet(staged_paths["new_members"])
-
-    registry_paths: dict[str, str] = {}
-    if not added_leagues.isEmpty():
-        registry_paths["leagues"] = store.write_version(
-            leagues.select(*LEAGUE_COLUMNS).unionByName(added_leagues), "leagues", label
-        )
-        registry_paths["members"] = store.write_version(
-            members.select(*MEMBER_COLUMNS).unionByName(added_members), "members", label
-        )
-        store.commit(registry_paths)
+    label = label or run_label()
+    paths, added_leagues, added_members = admit_leagues(store, candidates, leagues, members, label)
+    if paths:
         if not added_members.isEmpty():
-            full_refresh(spark, inputs, store, label)
+            grown = Landed(
+                raw=inputs.raw_docs,
+                members=spark.read.parquet(paths["members"]),
+                leagues=spark.read.parquet(paths["leagues"]),
+                stored_history=history,
+            )
+            paths |= store.write_versions(refreshed_tables(grown), label)
+        store.commit(paths)
 
     known_after = leagues.select("league_id").unionByName(added_leagues.select("league_id")).distinct()
     known_after = known_after.withColumn("_known", F.lit(True))

@@ -39,6 +39,17 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/gaffer/{purpose}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    All later uses see the same rows in the same places, whatever plan reads
+    them, and the copy outlives any executor.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small, reused intermediate once and cut its lineage.
 

@@ -70,10 +70,17 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     ``reason`` is ``status`` for a failed fetch, ``malformed`` for a body that
     is not JSON (cut off, empty, an HTML page), ``shape`` for JSON of the wrong
     shape for its kind, and null for a usable document. Failed fetches are
-    not parsed at all.
+    not parsed at all. The whole body must be one JSON value: parsed between a
+    bracket and a closing marker, a body with anything after its value fails.
+    A name that an object repeats is legal; the last one counts, for which this
+    sets ``spark.sql.variant.allowDuplicateKeys`` in the session.
     """
-    doc = F.when(F.col("status") == 200, F.expr("try_parse_json(body)"))
-    parsed = raw.withColumn("doc", doc)
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.expr("try_parse_json('[' || body || ',\"end\"]')")
+    alone = F.expr("try_variant_get(_framed, '$[1]', 'string') = 'end' AND try_variant_get(_framed, '$[2]', 'variant') IS NULL")
+    raw = raw.withColumn("_framed", F.when(F.col("status") == 200, framed))
+    doc = F.when(alone, F.expr("try_variant_get(_framed, '$[0]', 'variant')"))
+    parsed = raw.withColumn("doc", doc).drop("_framed")
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
         .when(F.col("doc").isNull(), F.lit("malformed"))
@@ -96,8 +103,15 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def successful_responses(raw: DataFrame) -> DataFrame:
-    """Landed rows whose fetch returned status 200, one per document; bodies unchecked."""
-    return one_per_document(raw.where(F.col("status") == 200)).select(*raw.columns)
+    """Landed rows whose fetch returned status 200, one per document; bodies unchecked.
+
+    Copies are rare, so their ids are found on the id column alone and only
+    their bodies are shuffled.
+    """
+    good = raw.where(F.col("status") == 200)
+    repeated = good.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1").select("doc_id")
+    single = good.join(repeated, "doc_id", "left_anti").select(*raw.columns)
+    return single.unionByName(one_per_document(good.join(repeated, "doc_id", "left_semi")).select(*raw.columns))
 
 
 def current_documents(parsed: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:

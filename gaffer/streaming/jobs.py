@@ -16,6 +16,9 @@ standings are computed inside ``foreachBatch`` on the batch's static view.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,7 +62,22 @@ def _append(store: TableStore, table: str, rows: DataFrame, label: str) -> DataF
     return store.read(table)
 
 
+def _label(spark: SparkSession, name: str, checkpoint: str, batch_id: int) -> str:
+    """Version label of one micro-batch: the stream's name, the id of its checkpoint and the batch number.
+
+    A replayed batch gets its old label. Another stream over the same store,
+    or the same one with a new checkpoint, gets labels of its own.
+    """
+    run = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{name}-{run}-b{batch_id:09d}"
+
+
 # quarantine ------------------------------------------------------------------
+def _quarantine(batch: DataFrame, store: TableStore, label: str) -> None:
+    """Append the batch's unusable documents that the quarantine table does not hold yet."""
+    _append(store, "quarantine", _new_documents(quarantine(batch), store, "quarantine"), label)
+
+
 def quarantine_stream(
     spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str, trigger: dict | None = None,
     files_per_batch: int | None = None,
@@ -67,9 +85,7 @@ def quarantine_stream(
     """Route unusable documents to the ``quarantine`` table as they land, once per doc_id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bad = quarantine(batch)
-        new = _new_documents(bad, store, "quarantine")
-        _append(store, "quarantine", new, f"b{batch_id:09d}")
+        _quarantine(batch, store, _label(spark, "quarantine", checkpoint, batch_id))
 
     stream = landed_stream(spark, landing_dir, files_per_batch)
     return _start(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_INTERVAL})
@@ -105,6 +121,13 @@ def _entry_rows(batch: DataFrame, members: DataFrame) -> DataFrame:
     return out.where(F.col("manager_id").isNotNull() & F.col("gameweek").isNotNull())
 
 
+def _newer_than(held: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming rows whose document is newer than the one held for its manager; one landed again is not."""
+    marks = held.groupBy("doc_manager").agg(F.max("_mark").alias("_held"))
+    joined = incoming.join(marks, "doc_manager", "left")
+    return joined.where(F.col("_held").isNull() | (F.col("_mark") > F.col("_held"))).drop("_held")
+
+
 def history_upsert_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -125,10 +148,10 @@ def history_upsert_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"b{batch_id:09d}"
+        label = _label(spark, "history", checkpoint, batch_id)
         incoming = _entry_rows(batch, members)
         held = store.read("fetched_history")
-        candidates = incoming if held is None else held.unionByName(incoming)
+        candidates = incoming if held is None else held.unionByName(_newer_than(held, incoming))
         best = candidates.groupBy("doc_manager").agg(F.max("_mark").alias("_best"))
         newest = candidates.join(best, "doc_manager").where(F.col("_mark") == F.col("_best")).drop("_best")
         fetched_path = store.write_version(newest, "fetched_history", label)
@@ -169,7 +192,7 @@ def clock_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"b{batch_id:09d}"
+        label = _label(spark, "clock", checkpoint, batch_id)
         docs = _land_fixtures(batch, store, label)
         path = store.write_version(clock_table(docs), "clock", label)
         store.commit({"clock": path})
@@ -214,15 +237,18 @@ def live_standings_stream(
 ) -> StreamingQuery:
     """Keep tables and standings current as documents land.
 
-    Every batch's documents are landed (once per doc_id) and the clock is
-    brought up to date; when the clock marks a snapshot of this batch as
+    Every batch's documents are landed (once per doc_id), unusable ones are
+    added to the quarantine table, and the clock is brought up to date; when the clock marks a snapshot of this batch as
     due, managers, picks, statistics, history and standings are rebuilt
-    from all documents landed so far and committed together. After the
+    from all documents landed so far and committed together. History is
+    always synced from ``stored_history``, as it stood before the stream, so
+    no row of an outdated document survives. After the
     stream stops, :func:`final_refresh` syncs history in full mode.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"b{batch_id:09d}"
+        label = _label(spark, "live", checkpoint, batch_id)
+        _quarantine(batch, store, label)
         docs = _append(store, "documents", _new_documents(batch, store, "documents"), label)
         fixture_docs = docs.where(F.col("kind") == "fixtures")
         clock = clock_table(fixture_docs)
@@ -232,10 +258,7 @@ def live_standings_stream(
         due_now = spark.read.parquet(clock_path).where(F.col("refresh_due")).join(batch_times, "snapshot_at", "left_semi")
         if due_now.isEmpty() and store.read("standings") is not None:
             return
-        stored = store.read("manager_history")
-        landed = Landed(
-            raw=docs, members=members, leagues=leagues, stored_history=stored if stored is not None else stored_history
-        )
+        landed = Landed(raw=docs, members=members, leagues=leagues, stored_history=stored_history)
         refresh_tables(store, landed, label, full=False)
 
     stream = landed_stream(spark, landing_dir, files_per_batch)
@@ -243,13 +266,14 @@ def live_standings_stream(
 
 
 def final_refresh(
-    store: TableStore, members: DataFrame, leagues: DataFrame, stored_history: DataFrame, label: str = "final"
+    store: TableStore, members: DataFrame, leagues: DataFrame, stored_history: DataFrame
 ) -> DataFrame:
-    """The refresh after play: history synced in full mode, then the standings table read back."""
-    docs = store.read("documents")
-    stored = store.read("manager_history")
-    landed = Landed(
-        raw=docs, members=members, leagues=leagues, stored_history=stored if stored is not None else stored_history
-    )
-    refresh_tables(store, landed, label, full=True)
+    """The refresh after play: history synced in full mode, then the standings table read back.
+
+    ``stored_history`` is the history as it stood before the stream. Each
+    call writes versions of its own, so documents that landed since an earlier
+    call count.
+    """
+    landed = Landed(raw=store.read("documents"), members=members, leagues=leagues, stored_history=stored_history)
+    refresh_tables(store, landed, f"final-{uuid.uuid4().hex}", full=True)
     return store.read("standings")
