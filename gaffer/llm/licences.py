@@ -44,7 +44,7 @@ TEMPLATES = (
     ("public-domain", "This is free and unencumbered software released into the public domain."),
     ("public-domain", "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0."),
     ("proprietary", "Copyright. All rights reserved. No part of this publication may be reproduced without prior written permission."),
-)
+)
 #: Everyday sentences that share words with notices but grant nothing.
 ORDINARY = (
     "He lost his driving license and had to pay a fine.",

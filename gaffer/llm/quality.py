@@ -41,14 +41,12 @@ def features(text: bytes) -> list[float]:
     """Shares of ``FEATURES`` in a text, as square roots so that a junk passage in a long text still shows."""
     words = text.split()
     size, count = max(1, len(text)), max(1, len(words))
-    without = lambda drop: size - len(text.translate(None, drop)) if text else 0
+    kept = [len(text.translate(None, drop)) for drop in (_UPPER, _DIGITS, _MARKS)]
     shape = text.translate(_SHAPE)
     lone = sum(map(shape.count, (b" . ", b" .. ", b" ... ")))
     lines = [line for line in text.split(b"\n") if line]
     shares = (
-        without(_UPPER) / size,
-        without(_DIGITS) / size,
-        without(_MARKS) / size,
+        *((len(text) - n) / size for n in kept),
         lone / count,
         sum(map(eq, words, words[1:])) / count,
         max(0.0, 1 - len(set(words)) / (count**0.8 + 1)),
