@@ -31,7 +31,7 @@ BLOCKS = {
     "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header",
     "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
     "th", "thead", "tr", "ul",
-}
+}
 SECTIONS = BLOCKS - {"p", "hr", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "td", "th", "caption"}
 #: Sections that hold page furniture, and words in class, id or role that say the same of any section.
 FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset"}
@@ -40,7 +40,7 @@ FURNITURE_NAMES = {
     "consent", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "reply", "search",
     "share", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-}
+}
 
 FEATURES = ("section", "words", "links", "words before", "links before", "words after", "links after")
 #: Labelled blocks: section (0 plain, 1 article, 2 furniture), then word count and link density of the
@@ -60,7 +60,7 @@ LABELLED_BLOCKS = (
     (0, 2, 1.0, 2, 1.0, 2, 1.0, 0), (0, 5, 1.0, 30, 0.0, 4, 1.0, 0), (0, 6, 0.0, 3, 1.0, 2, 1.0, 0),
     (0, 20, 0.8, 15, 0.9, 18, 0.7, 0), (0, 4, 0.0, 2, 0.0, 3, 1.0, 0), (0, 1, 0.0, 2, 1.0, 1, 1.0, 0),
     (0, 9, 0.6, 50, 0.0, 6, 0.8, 0), (0, 3, 0.0, 5, 0.0, 0, 0.0, 0), (0, 35, 0.7, 40, 0.0, 30, 0.0, 0),
-)
+)
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5):

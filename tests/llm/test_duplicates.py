@@ -72,7 +72,10 @@ def test_fingerprint_links_join_the_same_groups_as_all_pairs(spark, max_bits, bu
                 one ^= 1 << rng.randrange(64)
             values.add(one)
     signed = {v - (1 << 64) if v >> 63 else v for v in values}
-    differing = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
+
+    def differing(a, b):
+        return ((a ^ b) & (1 << 64) - 1).bit_count()
+
     want = smallest_reachable(signed, lambda a, b: differing(a, b) <= max_bits)
     fps = spark.createDataFrame([(v,) for v in signed], "fp long")
     links = [(r.a, r.b) for r in simhash.fingerprint_links(fps, max_bits, bucket_rows).collect()]

@@ -38,7 +38,10 @@ def plain_hits(text, items, window=10):
 def test_passages_equal_brute_force(spark, monkeypatch):
     rng = random.Random(1)
     vocabulary = ["the", "Été", "is", "5", "On", "a", "b"]
-    some = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
+
+    def some(n):
+        return " ".join(rng.choice(vocabulary) for _ in range(n))
+
     items = [(k, some(rng.randrange(10, 25))) for k in range(12)] + [(90, "Short, item!"), (91, None), (92, "?!")]
     texts = [None, "", "?", "short ITEM", "a short-item again short item"]
     texts += [f"{some(9)}. {items[k][1].upper() if k % 2 else items[k][1]}, {some(20)}" for k in range(12)]
