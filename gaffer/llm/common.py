@@ -9,9 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaffer.session import new_run_folder
 
+#: Bytes that Spark hands to a Python task at once, unless the session sets another limit.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Text bytes handled at once inside a task; a longer single text is still handled whole.
 CHUNK_BYTES = 1 << 20
 
@@ -76,6 +80,19 @@ def chunks(batch: pa.RecordBatch, text: str, limit: int = CHUNK_BYTES) -> Iterat
         start = stop
 
 
+def map_arrow(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``df.mapInArrow`` with batches bounded in bytes, since ten thousand long texts can exceed a task's memory.
+
+    The limit is a setting of the session; one that the session already has is kept.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)
+
+
 def map_batches(
     df: DataFrame, text: str, function: Callable[[pa.RecordBatch], dict[str, object]], schema: str
 ) -> DataFrame:
@@ -86,4 +103,4 @@ def map_batches(
             for part in chunks(batch, text):
                 yield pa.RecordBatch.from_pydict(function(part))
 
-    return df.mapInArrow(run, schema)
+    return map_arrow(df, run, schema)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaffer.llm.common import chunks, texts_of
+from gaffer.llm.common import chunks, map_arrow, texts_of
 
 WINDOW_WORDS = 10
 #: Characters of benchmark text that one broadcast covers.
@@ -113,7 +113,7 @@ def _scan(rows: DataFrame, passages) -> DataFrame:
             for some in chunks(batch, "text"):
                 yield _with_hits(some, passages.value)
 
-    return rows.mapInArrow(run, rows.schema)
+    return map_arrow(rows, run, rows.schema)
 
 
 def _with_hits(batch: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
@@ -197,7 +197,7 @@ def decontaminate(
             ]
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "text": pa.array(texts, pa.string())})
 
-    rows = kept.select("row", "text", "spans").mapInArrow(cut, kept.select("row", "text").schema)
+    rows = map_arrow(kept.select("row", "text", "spans"), cut, kept.select("row", "text").schema)
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         same = F.col("text").eqNullSafe(F.col("row.text"))

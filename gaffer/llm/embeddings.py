@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaffer.llm.common import saved
+from gaffer.llm.common import map_arrow, saved
 from gaffer.llm.components import connected_components
 
 TABLES = 8
@@ -184,7 +184,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         "vectors",
     )
     keyed = saved(
-        distinct.mapInArrow(_with_keys, "first_id long, keys array<long>").select(
+        map_arrow(distinct, _with_keys, "first_id long, keys array<long>").select(
             "first_id", F.explode(F.array_distinct("keys")).alias("key")
         ),
         "vector-keys",
@@ -202,7 +202,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         .sortWithinPartitions("key", "one", "two")
         .select("key", "one", "two", "block", "first_id", "copies", "embedding")
     )
-    found = saved(ready.mapInArrow(_compare_blocks(threshold), "first_id long, links long, root long"), "vector-links")
+    found = saved(map_arrow(ready, _compare_blocks(threshold), "first_id long, links long, root long"), "vector-links")
     roots = connected_components(found.select(F.col("first_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     classes = (

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaffer.llm.common import chunks, map_batches, texts_of
+from gaffer.llm.common import chunks, map_arrow, map_batches, texts_of
 
 #: Trigrams are hashed into this many slots.
 SLOTS = 1 << 16
@@ -117,8 +117,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     What reaches the driver is at most one row for each language and slot.
     """
     rows = (
-        labelled.dropna()
-        .mapInArrow(_count_trigrams, "label string, slot long, n long")
+        map_arrow(labelled.dropna(), _count_trigrams, "label string, slot long, n long")
         .groupBy("label", "slot")
         .agg(F.sum("n").alias("n"))
         .toPandas()
@@ -184,4 +183,4 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, min_share: flo
                     kept &= model.proportions(texts).max(axis=1) >= min_share
                 yield some.filter(pa.array(kept))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_arrow(docs, keep, docs.schema)

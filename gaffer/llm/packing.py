@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaffer.llm.common import chunks, saved, texts_of
+from gaffer.llm.common import chunks, map_arrow, saved, texts_of
 
 END_OF_DOCUMENT = 1
 #: Words whose ids a process collects before it drops those it has not met since the last time.
@@ -135,7 +135,7 @@ def tokenise(docs: DataFrame, tokenizer: str) -> DataFrame:
                 before = int(stops[-1])
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
-    return columns.mapInArrow(run, "part int, doc_id long, before long, n long, ids binary")
+    return map_arrow(columns, run, "part int, doc_id long, before long, n long, ids binary")
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
@@ -165,7 +165,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
             for some in chunks(batch, "ids"):
                 yield _pieces(some, length)
 
-    return placed.mapInArrow(
+    return map_arrow(
+        placed,
         cut,
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaffer.llm.common import chunks, map_batches, texts_of
+from gaffer.llm.common import chunks, map_arrow, map_batches, texts_of
 
 _UPPER = bytes(range(65, 91))
 _DIGITS = bytes(range(48, 58))
@@ -174,4 +174,4 @@ def keep_good(docs: DataFrame, model: QualityModel | None, decision: float = 0.7
             for some in chunks(batch, "text"):
                 yield some.filter(pa.array(_scores(texts_of(some["text"]), model) >= decision))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_arrow(docs, keep, docs.schema)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaffer.llm.common import map_batches, saved, texts_of
+from gaffer.llm.common import map_arrow, map_batches, saved, texts_of
 
 #: Letters of other scripts that look like Latin ones, and the digits written for letters.
 LOOK_ALIKES = {
@@ -30,7 +30,7 @@ LOOK_ALIKES = {
     "у": "y", "х": "x", "ѕ": "s", "і": "i", "ј": "j", "ԁ": "d", "ԛ": "q", "ԝ": "w", "һ": "h", "ӏ": "l",
     "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
     "ı": "i", "ɑ": "a", "ɡ": "g", "ʟ": "l", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t",
-}
+}
 
 #: Harmless phrases that contain words often used as insults.
 EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish", "pond scum", "sore loser", "stupid simple")
@@ -171,7 +171,7 @@ def learn_lexicon(
     toxic, clean = sum(n for k, n in sizes.items() if k > 0), sizes.get(0, 0)
     ratio = ((F.col("toxic") + 0.1) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
     entries = (
-        texts.mapInArrow(_count_patterns, "pattern string, clean long, toxic array<long>")
+        map_arrow(texts, _count_patterns, "pattern string, clean long, toxic array<long>")
         .groupBy("pattern")
         .agg(F.sum("clean").alias("clean"), F.size(F.array_distinct(F.flatten(F.collect_list("toxic")))).alias("toxic"))
         .where(F.col("toxic") >= max(min_contexts, toxic // 200))

@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaffer.llm.common import chunks, texts_of
+from gaffer.llm.common import chunks, map_arrow, texts_of
 
 #: Archives are closed once they reach this size.
 ARCHIVE_BYTES = 1 << 30
@@ -69,19 +69,23 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _page_number(urn: str) -> int | None:
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn)
+    return int(found[1]) if found else None
+
+
 def _parse(data: bytes) -> dict[str, object]:
     """Columns of ``RECORD`` from one uncompressed record."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     revisit = fields["WARC-Type"] == "revisit"
     return {
-        "page_id": number("WARC-Record-ID"),
+        "page_id": _page_number(fields.get("WARC-Record-ID", "")),
         "url": fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"],
-        "refers_to": number("WARC-Refers-To"),
+        "refers_to": _page_number(fields.get("WARC-Refers-To", "")),
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
         "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
         "payload": None if revisit else payload,
@@ -143,7 +147,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
             if out is not None:
                 out.close()
 
-    rows.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    map_arrow(rows, write, INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.schema(INDEX).parquet(f"{folder}/index")
 
 
@@ -198,4 +202,4 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         records = [_parse(zlib.decompress(data[p : p + n], 31)) for p, n in places]
                         yield pa.RecordBatch.from_pylist(records, schema)
 
-    return wanted.mapInArrow(read, RECORD)
+    return map_arrow(wanted, read, RECORD)
