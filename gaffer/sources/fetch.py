@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from gaffer.sources.tables import RAW_DOCS
 
+#: Responses that a task holds before it hands them on.
+RESPONSES_AT_ONCE = 32
 # (path) -> (status, body)
 Transport = Callable[[str], tuple[int, str]]
 
@@ -51,27 +53,31 @@ def _doc_id(path: str, fetched_at: datetime) -> int:
 
 
 def _fetcher(transport: Transport):
+    def responses(requests: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for row in requests.itertuples(index=False):
+            status, body = transport(row.path)
+            fetched = datetime.now(timezone.utc)
+            out.append(
+                {
+                    "doc_id": _doc_id(row.path, fetched),
+                    "kind": row.kind,
+                    "manager_id": row.manager_id,
+                    "league_id": row.league_id,
+                    "gameweek": row.gameweek,
+                    "fetched_at": fetched,
+                    "landed_at": fetched,
+                    "status": status,
+                    "body": body,
+                }
+            )
+        frame = pd.DataFrame(out, columns=[f.name for f in RAW_DOCS.fields])
+        return frame.astype({"manager_id": "Int64", "league_id": "Int64", "gameweek": "Int32", "status": "int32"})
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for req in batches:
-            out = []
-            for row in req.itertuples(index=False):
-                status, body = transport(row.path)
-                fetched = datetime.now(timezone.utc)
-                out.append(
-                    {
-                        "doc_id": _doc_id(row.path, fetched),
-                        "kind": row.kind,
-                        "manager_id": row.manager_id,
-                        "league_id": row.league_id,
-                        "gameweek": row.gameweek,
-                        "fetched_at": fetched,
-                        "landed_at": fetched,
-                        "status": status,
-                        "body": body,
-                    }
-                )
-            frame = pd.DataFrame(out, columns=[f.name for f in RAW_DOCS.fields])
-            yield frame.astype({"manager_id": "Int64", "league_id": "Int64", "gameweek": "Int32", "status": "int32"})
+        for batch in batches:
+            for start in range(0, len(batch), RESPONSES_AT_ONCE):
+                yield responses(batch.iloc[start : start + RESPONSES_AT_ONCE])
 
     return fetch
 
