@@ -9,7 +9,7 @@ cover are hits.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,13 +105,14 @@ def _blocks(benchmark: DataFrame, window: int) -> list:
 _FOUND = "n_words long, spans array<struct<start:long,stop:long>>, n_hit long, items array<string>"
 
 
-def _scan(rows: DataFrame, passages) -> DataFrame:
-    """Add the hits of one block to those already held in ``rows``."""
+def _scan(rows: DataFrame, passages, finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None) -> DataFrame:
+    """Add the hits of one block to those already held in ``rows``; ``finish`` then works on each batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in chunks(batch, "text"):
-                yield _with_hits(some, passages.value)
+                found = _with_hits(some, passages.value)
+                yield finish(found) if finish else found
 
     return map_arrow(rows, run, rows.schema)
 
@@ -152,7 +153,11 @@ def _with_hits(batch: pa.RecordBatch, passages: Passages) -> pa.RecordBatch:
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, keep: Column | None = None
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    keep: Column | None = None,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
 ) -> DataFrame:
     """``row, text, n_words, spans, n_hit, items`` per row of ``docs``.
 
@@ -161,16 +166,21 @@ def find_passages(
     ranges of the hit words, ``items`` the sorted ids of the benchmark items
     found. An item of fewer than ``window`` words counts as one window; null
     texts have no words; an item without an id marks words but is not named.
+    ``finish`` may change or drop the rows of each Arrow batch once all their
+    hits are known, in the same Python pass.
     """
     empty = [F.lit(None).cast(kind).alias(name) for name, kind in (c.split(" ", 1) for c in _FOUND.split(", "))]
     rows = docs.select((F.col("doc_id") if keep is None else keep).alias("row"), "text", *empty)
-    for passages in _blocks(benchmark, window):
+    *others, last = _blocks(benchmark, window)
+    for passages in others:
         rows = _scan(rows, passages)
-    return rows
+    return _scan(rows, last, finish)
 
 
 def _without(text: str | None, spans: list) -> str | None:
     """Cut byte ranges out of a text."""
+    if not spans:
+        return text
     data, parts, at = text.encode(), [], 0
     for span in spans:
         parts.append(data[at : span["start"]])
@@ -187,19 +197,17 @@ def decontaminate(
     whole. All columns are kept; ``n_chars``, if there is one, follows the
     new text.
     """
-    found = find_passages(docs, benchmark, window, F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    kept = found.where((F.col("n_hit") == 0) | (F.col("n_hit") < drop_share * F.col("n_words")))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [
-                _without(t, s) if s else t for t, s in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())
-            ]
-            yield pa.RecordBatch.from_pydict({"row": batch["row"], "text": pa.array(texts, pa.string())})
+    def cut(found: pa.RecordBatch) -> pa.RecordBatch:
+        hit, words = (found[c].to_numpy(zero_copy_only=False) for c in ("n_hit", "n_words"))
+        found = found.filter(pa.array((hit == 0) | (hit < drop_share * words)))
+        texts = [_without(t, s) for t, s in zip(found["text"].to_pylist(), found["spans"].to_pylist())]
+        return found.set_column(found.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    rows = map_arrow(kept.select("row", "text", "spans"), cut, kept.select("row", "text").schema)
+    # The text travels once, beside the other columns.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    rows = find_passages(docs, benchmark, window, others, cut)
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        same = F.col("text").eqNullSafe(F.col("row.text"))
-        changed["n_chars"] = F.when(same, F.col("row.n_chars")).otherwise(F.length("text"))
+        changed["n_chars"] = F.when(F.col("n_hit") == 0, F.col("row.n_chars")).otherwise(F.length("text"))
     return rows.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
