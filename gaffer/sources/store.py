@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LABEL = re.compile(r"^[A-Za-z0-9_.-]+$")
+_COMMIT = re.compile(r"/_manifests/seq=(\d+)/")
 _MANIFEST = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -51,32 +52,30 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # reading -----------------------------------------------------------------
-    def manifest(self) -> dict[str, list[str]]:
-        """Table name to the paths of its parts in the newest commit (empty before any).
+    def newest(self) -> tuple[int, dict[str, list[str]]]:
+        """Number of the newest commit and its tables' parts; 0 and no tables before the first.
 
-        A replaced table has one part, its version in force; an append-only
-        table has one part per append. The manifest is bounded by the number
-        of tables and appends, so collecting it is fine.
+        Folder names tell which commit is newest, so only its own manifest is
+        read, however many came before.
         """
         path = f"{self.root}/_manifests"
         if not _exists(self.spark, path):
-            return {}
-        m = self.spark.read.schema(_MANIFEST_READ).json(path)
-        latest = m.agg(F.max("seq")).first()[0]
-        if latest is None:
-            return {}
+            return 0, {}
+        manifests = self.spark.read.schema(_MANIFEST_READ).json(path)
+        seq = max((int(n) for file in manifests.inputFiles() for n in _COMMIT.findall(file)), default=0)
         parts: dict[str, list[str]] = {}
-        for r in m.where(F.col("seq") == latest).select("table_name", "path").orderBy("path").collect():
+        for r in manifests.where(F.col("seq") == seq).select("table_name", "path").orderBy("path").collect():
             parts.setdefault(r.table_name, []).append(r.path)
-        return parts
+        return seq, parts
 
-    def commits(self) -> int:
-        """Number of the newest commit, 0 before the first."""
-        path = f"{self.root}/_manifests"
-        if not _exists(self.spark, path):
-            return 0
-        m = self.spark.read.schema(_MANIFEST_READ).json(path)
-        return int(m.agg(F.max("seq")).first()[0] or 0)
+    def manifest(self) -> dict[str, list[str]]:
+        """Table name to the paths of its parts in the newest commit (empty before any).
+
+        A replaced table has one part, its version in force; an append-only
+        table has one part per append. The manifest is bounded by the number
+        of tables and appends, so collecting it is fine.
+        """
+        return self.newest()[1]
 
     def read(self, name: str) -> DataFrame | None:
         """The table in force (all its parts), or None when the store does not hold it."""
@@ -111,14 +110,14 @@ class TableStore:
         append-only table (a part already listed is not added twice, so a
         replayed append is harmless). Other tables keep their parts.
         """
-        current = self.manifest()
+        held_seq, current = self.newest()
         for name, path in paths.items():
             current[name] = [path]
         for name, path in (appended or {}).items():
             held = current.setdefault(name, [])
             if path not in held:
                 held.append(path)
-        seq = self.commits() + 1
+        seq = held_seq + 1
         rows = [(n, p.rsplit("version=", 1)[-1], p) for n, ps in sorted(current.items()) for p in ps]
         manifest = self.spark.createDataFrame(rows, _MANIFEST)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_manifests/seq={seq}")

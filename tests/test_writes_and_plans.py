@@ -70,6 +70,9 @@ def test_store_switches_all_tables_together(spark, scratch):
     store.append(b, "log", "p2")
     store.append(b, "log", "p2")  # a replayed append adds nothing
     assert store.read("log").count() == 8 and store.read("t2").count() == 3
+    for k in range(6, 12):  # commits are ordered as numbers, not as text
+        assert store.commit({"t2": path}) == k
+    assert store.newest()[0] == 11 and store.read("t2").count() == 5
 
 
 def test_full_refresh_rerun_is_identical(spark, test_data_dir, scratch):
