@@ -9,7 +9,7 @@ the latest gameweek, and one with no history at all.
 from __future__ import annotations
 
 import pytest
-from builders import RawDocs, write_tables
+from builders import RawDocs, at, write_tables
 from pyspark.sql import functions as F
 
 from gaffer import jobs
@@ -40,6 +40,9 @@ STATS = {
     (105, 1): (90, 3, 0, 0),
 }
 
+# Ids typed into the form, by request: some known, some unknown, some no ids at all.
+FORMS = {7: ["3", "1", "abc", "999", "1"], 8: ["abc", None]}
+
 
 def _league_rows():
     return [
@@ -107,6 +110,7 @@ def build(spark, root, extra=None):
         leagues=_league_rows(),
         members=_member_rows(),
         manager_history=_history_rows(),
+        id_requests=[(number, k, at(9), text) for number, texts in FORMS.items() for k, text in enumerate(texts)],
     )
 
 
@@ -205,3 +209,14 @@ def test_changed_history_upserts_one_row_per_key(spark, scratch):
     assert mine == [(1, 45), (2, 30), (3, 44)]
     again = jobs.sync_history(spark, root, full=False)
     assert rows(again.where(F.col("manager_id") == 2), "gameweek", "points") == [(1, 45), (2, 30), (3, 45)]
+
+
+def test_page_for_ids_typed_into_the_form(spark, season):
+    def page(*args, **options):
+        return rows(jobs.standings_page(spark, season, *args, **options), "display_rank", "league", "manager_id", "pos")
+
+    whole = [(1, "North", 1, 1), (2, "North", 2, 3), (3, "South", 3, 3), (4, "South", 4, 5)]
+    assert page() == page(7) == whole
+    assert page(7, page=2, size=3) == whole[3:]
+    assert page(7, search="SOUTH cat") == [(1, "South", 4, 5)]
+    assert page(8) == []
