@@ -43,6 +43,7 @@ TEMPLATES = (
     ("creative-commons", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("public-domain", "This is free and unencumbered software released into the public domain."),
     ("public-domain", "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0."),
+    ("proprietary", "All rights reserved."),
     ("proprietary", "Copyright. All rights reserved. No part of this publication may be reproduced without prior written permission."),
 )
 #: Everyday sentences that share words with notices but grant nothing.

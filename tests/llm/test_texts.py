@@ -152,3 +152,19 @@ def test_licence_notices(spark):
     found = {(r.doc_id, r.paragraph_no, r.family) for r in licences.find_licences(docs, model).collect()}
     assert found == {(100, 1, "mit"), (101, 0, "apache")}
     assert licences.find_licences(docs.limit(0), model).count() == 0
+
+
+def test_each_short_notice_is_reported_with_its_family(spark):
+    notices = {
+        "All rights reserved.": "proprietary",
+        "Licensed under CC BY-NC 4.0.": "creative-commons",
+        "Licensed under the Apache License, Version 2.0.": "apache",
+        "Released under the MIT License.": "mit",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+    }
+    plain = "All the children have rights of their own, and the river runs past the old mill."
+    rows = [(k, f"{plain} {k}\nNothing to see in line {k} of this text") for k in range(60)]
+    rows += [(100 + k, f"{plain}\n{notice}") for k, notice in enumerate(notices)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.find_licences(docs, licences.learn_licences(docs)).collect()
+    assert sorted((r.paragraph, r.family) for r in found) == sorted(notices.items())
