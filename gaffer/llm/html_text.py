@@ -25,6 +25,9 @@ _PART = re.compile(r"[a-z]+")
 
 #: Elements whose content is never text of the page.
 SKIPPED = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object"}
+#: Those that hold plain characters and run to the end of the page if they are not closed.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+_CLOSING = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in SKIPPED}
 #: Elements that end a text block.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl",
@@ -112,7 +115,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, float]]:
     """Text, section kind, word count and link density of each block, in page order."""
     blocks, parts, linked = [], [], []
     open_sections: list[tuple[str, int]] = []
-    in_link, skipping = False, ""
+    in_link, at = False, 0
+    unclosed: set[str] = set()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -123,23 +127,26 @@ def text_blocks(page: str) -> list[tuple[str, int, int, float]]:
         parts.clear()
         linked.clear()
 
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.match(page, at):
+        at = token.end()
         name = token[2]
         if name is None:
             text = token[0]
-            if not skipping and not text.startswith(("<!", "<?")):
+            if not text.startswith(("<!", "<?")):
                 parts.append(text)
                 if in_link:
                     linked.append(text)
             continue
         name, closing = name.lower(), bool(token[1])
-        if skipping:
-            if closing and name == skipping:
-                skipping = ""
-            continue
         if name in SKIPPED:
-            if not closing and not token[3].endswith("/"):
-                skipping = name
+            if not closing and not token[3].endswith("/") and name not in unclosed:
+                # What looks like a tag inside, as a comparison in a script does, is none.
+                if end := _CLOSING[name].search(page, at):
+                    at = end.end()
+                elif name in RAW:
+                    break
+                else:
+                    unclosed.add(name)
         elif name == "a":
             in_link = not closing
         elif name == "br":

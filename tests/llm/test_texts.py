@@ -143,6 +143,21 @@ def test_pages_without_semantic_tags():
     assert html_text.main_text(f"<body>{menu}<p>{text}</p><p>{text}</p>{menu}") == f"{text}\n{text}"
 
 
+def test_skipped_elements_end_at_their_own_closing_tag():
+    text = "This is a long enough paragraph of running text that no menu or footer would hold, with a few commas."
+    article = f"<article><p>{text}</p></article>"
+    for skipped in (
+        "<script>for(i=0;i<n;i++){f(i)}</script>",
+        "<SCRIPT>if (a<b) t = '<!--'</Script >",
+        "<style>/* <a' */</style>",
+        "<title>x <y</title>",
+        "<svg><path d='M0'/></svg>",
+        "<button>",
+    ):
+        assert html_text.main_text(f"<body>{skipped}{article}<script>x<y</script></body>") == text, skipped
+    assert html_text.main_text(f"<body>{article}<script>var t = '<p>{text}</p>'") == text
+
+
 def test_licence_notices(spark):
     plain = "The river runs past the old mill and the children play there all summer."
     rows = [(k, f"{plain} {k}\nNothing to see in line {k} of this text") for k in range(60)]
