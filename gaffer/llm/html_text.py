@@ -21,7 +21,6 @@ from gaffer.llm.common import map_batches, texts_of
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_PART = re.compile(r"[a-z]+")
 
 #: Elements whose content is never text of the page.
 SKIPPED = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object"}
@@ -36,33 +35,53 @@ BLOCKS = {
     "th", "thead", "tr", "ul",
 }
 SECTIONS = BLOCKS - {"p", "hr", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "td", "th", "caption"}
-#: Sections that hold page furniture, and words in class, id or role that say the same of any section.
-FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset"}
+#: Sections that hold page furniture, articles of others included, and whole names in class, id or role that say so.
+FURNITURE = {"nav", "footer", "aside", "dialog", "menu"}
 FURNITURE_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal", "nav", "navbar",
-    "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "reply", "search",
-    "share", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comment-list", "comments",
+    "comments-area", "consent", "cookie", "cookie-banner", "cookie-consent", "cookie-notice", "cookies", "disqus", "footer",
+    "main-menu", "main-nav", "main-navigation", "masthead", "modal", "nav", "nav-menu", "navbar", "navigation", "page-footer",
+    "pagination", "popup", "related", "related-posts", "replies", "reply", "site-footer", "site-nav", "site-navigation",
+    "sponsor", "sponsored",
+}
+#: Sections that often hold furniture but may also lie around a whole page, and names that say the same.
+MIXED = {"form", "fieldset"}
+MIXED_NAMES = {
+    "banner", "login", "menu", "newsletter", "notice", "promo", "search", "search-form", "share", "share-buttons",
+    "sidebar", "signup", "social", "subscribe", "toolbar", "widget", "widget-area",
 }
 
 FEATURES = ("section", "words", "links", "words before", "links before", "words after", "links after")
-#: Labelled blocks: section (0 plain, 1 article, 2 furniture), then word count and link density of the
-#: block, of the one before and of the one after, and 1 for main text.
-LABELLED_BLOCKS = (
-    (1, 60, 0.0, 8, 0.0, 45, 0.0, 1), (1, 8, 0.0, 0, 0.0, 60, 0.0, 1), (1, 2, 0.0, 40, 0.0, 50, 0.0, 1),
-    (1, 1, 0.0, 3, 0.0, 2, 0.0, 1), (1, 25, 0.3, 30, 0.0, 12, 0.1, 1), (1, 5, 1.0, 44, 0.0, 70, 0.0, 1),
-    (1, 4, 0.0, 80, 0.0, 6, 0.2, 1), (1, 120, 0.05, 6, 1.0, 5, 1.0, 1), (1, 14, 0.0, 4, 0.0, 12, 0.3, 1),
-    (1, 3, 0.0, 1, 1.0, 1, 1.0, 1), (1, 9, 0.0, 10, 0.0, 200, 0.0, 1), (1, 6, 0.5, 20, 0.0, 9, 0.0, 1),
-    (2, 1, 1.0, 1, 1.0, 1, 1.0, 0), (2, 12, 0.0, 1, 1.0, 9, 0.0, 0), (2, 40, 0.0, 35, 0.0, 50, 0.0, 0),
-    (2, 10, 0.1, 60, 0.0, 0, 0.0, 0), (2, 80, 0.0, 5, 0.0, 70, 0.0, 0), (2, 3, 0.0, 12, 0.0, 4, 0.5, 0),
-    (2, 25, 0.3, 30, 0.0, 12, 0.1, 0), (2, 8, 0.0, 0, 0.0, 60, 0.0, 0), (2, 150, 0.0, 90, 0.0, 100, 0.0, 0),
-    (2, 5, 1.0, 44, 0.0, 70, 0.0, 0), (2, 2, 0.0, 40, 0.0, 50, 0.0, 0), (2, 6, 0.5, 20, 0.0, 9, 0.0, 0),
-    (0, 60, 0.0, 8, 0.0, 45, 0.0, 1), (0, 45, 0.1, 60, 0.0, 30, 0.0, 1), (0, 30, 0.0, 4, 1.0, 25, 0.0, 1),
-    (0, 8, 0.0, 0, 0.0, 60, 0.0, 1), (0, 3, 0.0, 50, 0.0, 48, 0.0, 1), (0, 90, 0.2, 5, 0.0, 3, 1.0, 1),
-    (0, 12, 0.0, 35, 0.0, 40, 0.0, 1), (0, 22, 0.0, 18, 0.0, 3, 1.0, 1), (0, 16, 0.0, 40, 0.0, 2, 0.0, 1),
-    (0, 2, 1.0, 2, 1.0, 2, 1.0, 0), (0, 5, 1.0, 30, 0.0, 4, 1.0, 0), (0, 6, 0.0, 3, 1.0, 2, 1.0, 0),
-    (0, 20, 0.8, 15, 0.9, 18, 0.7, 0), (0, 4, 0.0, 2, 0.0, 3, 1.0, 0), (0, 1, 0.0, 2, 1.0, 1, 1.0, 0),
-    (0, 9, 0.6, 50, 0.0, 6, 0.8, 0), (0, 3, 0.0, 5, 0.0, 0, 0.0, 0), (0, 35, 0.7, 40, 0.0, 30, 0.0, 0),
+#: Labelled blocks of each section kind: word count and link density of the block, of the one before and
+#: of the one after, and 1 for main text. Plain and mixed sections are judged by these numbers alone.
+ARTICLE_BLOCKS = (
+    (60, 0.0, 8, 0.0, 45, 0.0, 1), (8, 0.0, 0, 0.0, 60, 0.0, 1), (2, 0.0, 40, 0.0, 50, 0.0, 1), (1, 0.0, 3, 0.0, 2, 0.0, 1),
+    (25, 0.3, 30, 0.0, 12, 0.1, 1), (5, 1.0, 44, 0.0, 70, 0.0, 1), (4, 0.0, 80, 0.0, 6, 0.2, 1), (120, 0.05, 6, 1.0, 5, 1.0, 1),
+    (14, 0.0, 4, 0.0, 12, 0.3, 1), (3, 0.0, 1, 1.0, 1, 1.0, 1), (9, 0.0, 10, 0.0, 200, 0.0, 1), (6, 0.5, 20, 0.0, 9, 0.0, 1),
+    (2, 1.0, 2, 1.0, 2, 1.0, 1), (5, 1.0, 30, 0.0, 4, 1.0, 1), (6, 0.0, 3, 1.0, 2, 1.0, 1), (20, 0.8, 15, 0.9, 18, 0.7, 1),
+    (4, 0.0, 2, 0.0, 3, 1.0, 1), (1, 0.0, 2, 1.0, 1, 1.0, 1), (9, 0.6, 50, 0.0, 6, 0.8, 1), (3, 0.0, 5, 0.0, 0, 0.0, 1),
+    (35, 0.7, 40, 0.0, 30, 0.0, 1), (1, 0.0, 0, 0.0, 0, 0.0, 1), (1, 1.0, 0, 0.0, 0, 0.0, 1), (4, 0.0, 2, 0.0, 3, 0.0, 1),
+)
+OTHER_BLOCKS = (
+    (60, 0.0, 8, 0.0, 45, 0.0, 1), (45, 0.1, 60, 0.0, 30, 0.0, 1), (30, 0.0, 4, 1.0, 25, 0.0, 1), (8, 0.0, 0, 0.0, 60, 0.0, 1),
+    (3, 0.0, 50, 0.0, 48, 0.0, 1), (90, 0.2, 5, 0.0, 3, 1.0, 1), (12, 0.0, 35, 0.0, 40, 0.0, 1), (22, 0.0, 18, 0.0, 3, 1.0, 1),
+    (16, 0.0, 40, 0.0, 2, 0.0, 1), (2, 1.0, 2, 1.0, 2, 1.0, 0), (5, 1.0, 30, 0.0, 4, 1.0, 0), (6, 0.0, 3, 1.0, 2, 1.0, 0),
+    (20, 0.8, 15, 0.9, 18, 0.7, 0), (4, 0.0, 2, 0.0, 3, 1.0, 0), (1, 0.0, 2, 1.0, 1, 1.0, 0), (9, 0.6, 50, 0.0, 6, 0.8, 0),
+    (3, 0.0, 5, 0.0, 0, 0.0, 0), (35, 0.7, 40, 0.0, 30, 0.0, 0), (2, 0.0, 1, 1.0, 60, 0.0, 1), (4, 0.0, 6, 0.0, 25, 0.0, 1),
+    (1, 0.0, 2, 0.0, 20, 0.0, 1), (6, 0.0, 1, 1.0, 9, 0.0, 1), (20, 0.0, 20, 0.0, 0, 0.0, 1), (14, 0.0, 3, 1.0, 1, 1.0, 1),
+    (15, 0.1, 5, 0.0, 2, 0.0, 1), (10, 0.0, 1, 1.0, 2, 1.0, 0), (9, 0.0, 40, 0.0, 1, 0.0, 0), (60, 0.9, 50, 0.0, 60, 0.0, 0),
+    (25, 0.8, 20, 0.0, 30, 0.0, 0), (2, 1.0, 1, 1.0, 40, 0.0, 0), (3, 1.0, 60, 0.0, 60, 0.0, 0),
+    (40, 0.5, 30, 0.0, 30, 0.0, 1), (70, 0.4, 5, 0.0, 2, 0.0, 1), (3, 0.0, 1, 1.0, 5, 0.0, 1), (5, 0.0, 40, 0.0, 5, 0.0, 1),
+)
+FURNITURE_BLOCKS = (
+    (1, 1.0, 1, 1.0, 1, 1.0, 0), (12, 0.0, 1, 1.0, 9, 0.0, 0), (40, 0.0, 35, 0.0, 50, 0.0, 0), (10, 0.1, 60, 0.0, 0, 0.0, 0),
+    (80, 0.0, 5, 0.0, 70, 0.0, 0), (3, 0.0, 12, 0.0, 4, 0.5, 0), (25, 0.3, 30, 0.0, 12, 0.1, 0), (8, 0.0, 0, 0.0, 60, 0.0, 0),
+    (150, 0.0, 90, 0.0, 100, 0.0, 0), (5, 1.0, 44, 0.0, 70, 0.0, 0), (2, 0.0, 40, 0.0, 50, 0.0, 0), (6, 0.5, 20, 0.0, 9, 0.0, 0),
+)
+LABELLED_BLOCKS = tuple(
+    (kind, *block)
+    for kind, blocks in enumerate((ARTICLE_BLOCKS, OTHER_BLOCKS, OTHER_BLOCKS, FURNITURE_BLOCKS))
+    for block in blocks
 )
 
 
@@ -101,14 +120,23 @@ def is_main(tree, block: tuple) -> bool:
 
 
 def _section(name: str, attributes: str, around: int) -> int:
-    """Kind of a section that opens inside one of kind ``around``: 0 plain, 1 article, 2 furniture."""
-    if around == 2 or name in FURNITURE or (name == "header" and around == 0):
-        return 2
-    if name not in ("html", "body", "main"):
-        named = " ".join(_NAMES.findall(attributes)).lower()
-        if named and FURNITURE_NAMES.intersection(_PART.findall(named)):
-            return 2
-    return 1 if name in ("article", "main") else around
+    """Kind of a section that opens inside one of kind ``around``: 0 article, 1 plain, 2 mixed, 3 furniture.
+
+    The main element leaves any section; an article leaves a mixed one, but
+    not furniture, where it is a reader's comment or a teaser.
+    """
+    if name == "main":
+        return 0
+    if around == 3 or name in FURNITURE or (name == "header" and around != 0):
+        return 3
+    names = set()
+    if name not in ("html", "body"):
+        names.update(" ".join(n.strip("\"'") for n in _NAMES.findall(attributes)).lower().split())
+    if names & FURNITURE_NAMES:
+        return 3
+    if name == "article":
+        return 0
+    return 2 if name in MIXED or names & MIXED_NAMES else around
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, float]]:
@@ -123,7 +151,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, float]]:
         if text:
             words = text.count(" ") + 1
             links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((text, open_sections[-1][1] if open_sections else 0, words, min(1.0, links / words)))
+            blocks.append((text, open_sections[-1][1] if open_sections else 1, words, min(1.0, links / words)))
         parts.clear()
         linked.clear()
 
@@ -155,7 +183,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, float]]:
             close()
             if name in SECTIONS:
                 if not closing:
-                    around = open_sections[-1][1] if open_sections else 0
+                    around = open_sections[-1][1] if open_sections else 1
                     open_sections.append((name, _section(name, token[3], around)))
                 elif any(name == held for held, _ in open_sections):
                     while open_sections.pop()[0] != name:

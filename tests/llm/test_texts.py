@@ -158,6 +158,24 @@ def test_skipped_elements_end_at_their_own_closing_tag():
     assert html_text.main_text(f"<body>{article}<script>var t = '<p>{text}</p>'") == text
 
 
+def test_articles_inside_marked_sections_and_forms():
+    text = "This is a long enough paragraph of running text that no menu or footer would hold, with a few commas."
+    article, plain = f"<article><h1>Head</h1><p>{text}</p></article>", f"<h1>Head</h1><p>{text}</p><p>{text}</p>"
+    fields = "<label>Name</label><p><input name=a></p><label>Town</label><p><a href=x>Send</a></p>"
+    for page in (
+        f'<div class="layout has-sidebar">{article}</div>',
+        f"<form id=page>{fields}{article}</form>",
+        f'<div class="sidebar">{article}</div>',
+        f'<div class="menu"><main><h1>Head</h1><p>{text}</p></main></div>',
+        f'<div id="comments"><main>{article}</main></div>',
+    ):
+        assert html_text.main_text(f"<body>{page}</body>") == f"Head\n{text}", page
+    for page in (f"<form>{plain}</form>", f'<div class="widget"><div>{plain}</div></div>', f'<div class="no-ads">{plain}</div>'):
+        assert html_text.main_text(f"<body>{page}</body>") == f"Head\n{text}\n{text}", page
+    for page in (f"<form>{fields}</form>", f'<div class="comments">{article}</div>', f"<aside>{article}</aside>", f"<footer>{plain}</footer>"):
+        assert html_text.main_text(f"<body>{page}</body>") == "", page
+
+
 def test_licence_notices(spark):
     plain = "The river runs past the old mill and the children play there all summer."
     rows = [(k, f"{plain} {k}\nNothing to see in line {k} of this text") for k in range(60)]
