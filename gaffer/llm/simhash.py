@@ -49,12 +49,17 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id, fp`` per row of ``docs``; ``fp`` holds the 64 bits as a signed long. Null text has no words."""
+    return _with_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words, "doc_id long")
+
+
+def _with_fingerprints(docs: DataFrame, shingle_words: int, others: str) -> DataFrame:
+    """The columns of the schema ``others``, which are all of ``docs`` but its text, and ``fp``."""
 
     def of_batch(batch: pa.RecordBatch) -> dict[str, object]:
         values = np.array([fingerprint(t, shingle_words) for t in texts_of(batch["text"])], np.uint64)
-        return {"doc_id": batch["doc_id"], "fp": values.view(np.int64)}
+        return {name: batch[name] for name in batch.schema.names if name != "text"} | {"fp": values.view(np.int64)}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), "text", of_batch, "doc_id long, fp long")
+    return map_batches(docs, "text", of_batch, f"{others}, fp long")
 
 
 def _variants(fps: DataFrame) -> DataFrame:
@@ -123,6 +128,12 @@ def _neighbour_links(fps: DataFrame, max_bits: int) -> DataFrame:
     return groups.select(F.col("hub").alias("a"), F.explode("fps").alias("b")).where("a <> b")
 
 
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct``, which holds each ``fp`` once, with the ``root`` fingerprint of its component."""
+    roots = connected_components(fingerprint_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    return distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id, fp, component_id`` per row of ``docs``.
 
@@ -135,19 +146,24 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     """
     marked = saved(fingerprints(docs, shingle_words), "simhash")
     first = saved(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    roots = connected_components(fingerprint_links(first.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = first.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(first, max_bits)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(named, "root").select("fp", "component_id")
     return marked.join(classes, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Rows of ``docs`` whose document names its component: one document of each group stays.
+    """One row of each group of near copies in ``docs``, with all its columns.
 
-    All columns are returned as they are. Rows that repeat one ``doc_id``
-    are one document, of which one row stays; rows with a null id are dropped.
+    The row with the smallest ``doc_id`` stays, or any row of a group without
+    ids. Rows are told apart by a digest of id and text, so different texts
+    under one id, or under none, each keep a row.
     """
-    grouped = simhash_groups(docs, shingle_words, max_bits)
-    kept = grouped.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    digest = F.sha2(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))), 256)
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", digest.alias("simhash_row"))
+    marked = _with_fingerprints(keyed, shingle_words, "doc_id long, simhash_row string")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "simhash_row")).alias("first")
+    first = saved(marked.groupBy("fp").agg(smallest), "simhash-distinct")
+    kept = _rooted(first, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.simhash_row")
+    rows = docs.withColumn("simhash_row", digest).join(kept, "simhash_row", "left_semi").dropDuplicates(["simhash_row"])
+    return rows.select(*docs.columns)

@@ -96,6 +96,13 @@ def test_near_copies_of_odd_documents(spark):
     assert simhash.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_every_group_stays_whatever_its_id(spark):
+    rows = [(None, "no id and all alone", "a"), (None, "a copy without id", "b"), (None, "a copy without id", "b")]
+    rows += [(3, "one text under this id", "c"), (3, "and quite another one", "d"), (None, "one text under this id", "e")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.score for r in kept) == ["a", "b", "c", "d"]
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(11)
     centres = rng.normal(size=(60, 24))
