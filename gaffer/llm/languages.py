@@ -84,7 +84,7 @@ class LanguageModel:
         order = np.argsort(-shares, axis=1, kind="stable")
         rank = np.argsort(order, axis=1, kind="stable")
         chosen, best = None, None
-        for size in range(1, min(languages, 3) + 1):
+        for size in range(1, languages + 1):
             kept = np.where(rank < size, np.maximum(shares, 1e-6), 0)
             kept /= kept.sum(axis=1, keepdims=True)
             refined, fit = step(kept)

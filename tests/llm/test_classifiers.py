@@ -78,6 +78,17 @@ def test_mixture_shares():
     assert shares[1].sum() == 0 and shares[2][2] > 0.99
 
 
+def test_a_mixture_may_hold_every_language():
+    parts = (["the", "and", "with"], ["der", "und", "mit"], ["que", "para", "los"], ["och", "som", "jag"])
+    table = np.full((languages.SLOTS, len(parts)), -12.0, np.float32)
+    for k, words in enumerate(parts):
+        slots, _ = languages._slots(languages._folded(" ".join(words).encode()))
+        table[slots, k] = -3.0
+    model = languages.LanguageModel(("en", "de", "es", "sv"), table)
+    text = " ".join(word for words, n in zip(parts, (40, 30, 20, 10)) for word in words * n)
+    assert np.abs(model.proportions([text.encode()])[0] - [0.4, 0.3, 0.2, 0.1]).max() < 0.03
+
+
 @pytest.mark.parametrize("query,label", [("toxicity_scores", "toxic"), ("quality_scores", "quality")])
 def test_held_out_accuracy(spark, test_data_dir, query, label):
     folder = f"{test_data_dir}/sf0.1"
