@@ -107,7 +107,7 @@ def learn_licences(docs: DataFrame, max_paragraphs: int = 4000) -> LicenceModel:
     plain = paragraphs(few).where(F.size(F.array_intersect(words, telling)) < 0.5 * F.size(F.array_distinct(words)))
     ordinary = spark.createDataFrame([(UNKNOWN, t) for t in ORDINARY], "family string, paragraph string")
     held_back = F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0
-    pool = saved(plain.select(F.lit(UNKNOWN).alias("family"), F.substring("paragraph", 1, 2000).alias("paragraph")), "licences")
+    pool = saved(plain.select(F.lit(UNKNOWN).alias("family"), "paragraph"), "licences")
     families = (UNKNOWN, *dict.fromkeys(f for f, _ in TEMPLATES))
     number = F.array_position(F.array(*[F.lit(f) for f in families]), F.col("family")).cast("double") - 1
     rows = _templates(spark).union(ordinary).withColumn("weight", F.lit(20.0)).union(

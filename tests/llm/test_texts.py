@@ -201,3 +201,14 @@ def test_each_short_notice_is_reported_with_its_family(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = licences.find_licences(docs, licences.learn_licences(docs)).collect()
     assert sorted((r.paragraph, r.family) for r in found) == sorted(notices.items())
+
+
+def test_words_of_notices_late_in_long_lines_are_no_notice(spark):
+    rng = random.Random(1)
+
+    def line():
+        words = ["".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(3)) for _ in range(20)]
+        return " ".join(words * 16) + " all seats reserved without rights"
+
+    docs = spark.createDataFrame([(k, line()) for k in range(80)], "doc_id long, text string")
+    assert licences.find_licences(docs, licences.learn_licences(docs)).count() == 0
