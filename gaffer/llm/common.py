@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +33,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and plain path of a URI or an absolute path."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
 def fold_of(doc_id: str | Column, folds: int) -> Column:
     """Fold of a document: CRC-32 of its id written as text, modulo ``folds``."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
@@ -60,7 +67,12 @@ def thinned(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     total = df.count()
     if total <= max_rows:
         return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
+    return df.where(F.xxhash64(F.lit("sample"), F.col(key)) < hash_limit(max_rows, total))
+
+
+def hash_limit(wanted: int, total: int) -> int:
+    """The 64-bit hash value below which about ``wanted`` of a larger number of hashes lie, however large it is."""
+    return (wanted << 64) // total - (1 << 63)
 
 
 def texts_of(column: pa.Array) -> list[bytes]:

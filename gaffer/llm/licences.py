@@ -19,7 +19,7 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaffer.llm.common import saved
+from gaffer.llm.common import saved, thinned
 
 UNKNOWN = "unknown"
 #: Public licence notices, by family.
@@ -99,9 +99,7 @@ def learn_licences(docs: DataFrame, max_paragraphs: int = 4000) -> LicenceModel:
     the largest that any of them reaches for a licence, and at least a half.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text").dropna()
-    share = min(1.0, max_paragraphs / 4 / max(1, docs.count()))
-    few = texts.where(F.pmod(F.xxhash64(F.lit("licences"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    few = thinned(docs.select("doc_id", "text").dropna(), "doc_id", max_paragraphs // 4)
     words = F.expr(_WORDS)
     telling = F.array(*[F.lit(w) for w in sorted({w for _, t in TEMPLATES for w in re.findall(r"\w+", t.lower())})])
     plain = paragraphs(few).where(F.size(F.array_intersect(words, telling)) < 0.5 * F.size(F.array_distinct(words)))

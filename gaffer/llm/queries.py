@@ -20,6 +20,7 @@ from gaffer.llm import (
     packing,
     quality,
     simhash,
+    token_files,
     toxicity,
     warc,
 )
@@ -110,6 +111,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_files_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to binary files and read them back: place, length and checksum of each."""
+    folder = new_run_folder(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    index = token_files.write_tokens(table(spark, data_dir, "documents"), tokenizer, folder)
+    n_tokens = F.expr("octet_length(ids) div 4").cast("long")
+    return token_files.read_tokens(index, folder).select(
+        "doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document, with a digest of the items found."""
     found = decontamination.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -18,11 +18,10 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaffer.llm.common import chunks, map_arrow, texts_of
+from gaffer.llm.common import chunks, file_system, map_arrow, texts_of
 
 #: Archives are closed once they reach this size.
 ARCHIVE_BYTES = 1 << 30
@@ -39,11 +38,6 @@ RECORD = (
 )
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and plain path of a URI or an absolute path."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
-
-
 def payload_digest(payload: bytes) -> str:
     """Bare upper-case base32 SHA-1."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -120,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     rows = pages.join(copies, same, "left").select("page_id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(folder)
+        system, root = file_system(folder)
         system.create_dir(root, recursive=True)
         out, name, at = None, "", 0
         try:
@@ -186,7 +180,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     schema = pa.schema([(n, types[t]) for n, t in (c.split() for c in RECORD.split(", "))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(folder)
+        system, root = file_system(folder)
         for batch in batches:
             names = np.array(batch["archive"].to_pylist(), object)
             offsets, lengths = (batch[c].to_numpy() for c in ("offset", "length"))
