@@ -6,8 +6,8 @@ documents and their ``doc_id`` follow as Elias-Fano codes, which take a few
 bits for each document, and a short trailer with their place. A training job
 can map the ids into memory and find document ``k`` without an offset table.
 
-Documents are tokenised where they are read, brought into the order of their
-ids by a range shuffle, and written by one task for each range.
+A range shuffle brings the texts into the order of their ids; each range is
+tokenised and written by one task, so that no token is stored twice.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from gaffer.llm.packing import WordIds
 END_OF_DOCUMENT = 2
 #: A file is closed once it holds this many tokens.
 FILE_TOKENS = 1 << 28
-#: Tokens that a task writes, as long as no more tasks are needed than the session's shuffle partitions.
-TASK_TOKENS = 1 << 22
+#: Text bytes of one task, unless the session's shuffle partitions are too few for that, and at most.
+TASK_BYTES, MOST_TASK_BYTES = 16 << 20, 1 << 30
 #: Tokens of a file that one task reads, and those that it holds at once unless one document has more.
 SPLIT_TOKENS, READ_TOKENS = 1 << 24, 1 << 20
 INDEX = "path string, part int, number int, documents long, tokens long"
@@ -83,23 +83,6 @@ def piece_ids(definition: str) -> PieceIds:
     return _PIECE_IDS[definition]
 
 
-def _tokenise(docs: DataFrame, definition: str, id_type: str) -> DataFrame:
-    """``doc_id, n, ids`` of every document, its ids in the type of the files and ending with the end id."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = piece_ids(shared.value).encode
-        for batch in batches:
-            for some in chunks(batch, "text"):
-                ids = [np.frombuffer(encode(t) + end, "<u4") for t in texts_of(some["text"])]
-                packed = [x.astype(id_type).tobytes() for x in ids]
-                sizes = np.array([len(x) for x in ids], np.int64)
-                yield pa.RecordBatch.from_pydict({"doc_id": some["doc_id"], "n": sizes, "ids": pa.array(packed, pa.binary())})
-
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, n long, ids binary")
-
-
 class _Writer:
     """One open file: ids go out at once, document ends and ids are kept until it is closed."""
 
@@ -110,14 +93,13 @@ class _Writer:
         self.out = self.system.open_output_stream(f"{root}/{self.name}", compression=None)
         self.tokens, self.sizes, self.doc_ids, self.nulls = 0, [], [], 0
 
-    def add(self, batch: pa.RecordBatch) -> None:
-        for ids in batch["ids"]:
-            self.out.write(ids.as_buffer())
-        sizes = batch["n"].to_numpy()
+    def add(self, doc_ids: pa.Array, ids: list[np.ndarray]) -> None:
+        self.out.write(np.concatenate(ids).astype(self.id_type).tobytes())
+        sizes = np.array([len(x) for x in ids], np.int64)
         self.tokens += int(sizes.sum())
         self.sizes.append(sizes)
-        self.nulls += batch["doc_id"].null_count
-        self.doc_ids.append(batch["doc_id"].drop_null().to_numpy(zero_copy_only=False))
+        self.nulls += doc_ids.null_count
+        self.doc_ids.append(doc_ids.drop_null().to_numpy(zero_copy_only=False))
 
     def close(self) -> dict[str, object]:
         """Write the codes and the trailer; returns the file's entry in the index."""
@@ -146,19 +128,22 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     id_type = "<u2" if piece_ids(definition).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-    tokens = saved(_tokenise(docs, definition, id_type), "tokens")
-    total = tokens.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // FILE_TOKENS + 1)
-    # Equal ids are told apart by their tokens, so that a range never has to hold all of them.
-    order = ["doc_id", "n", F.xxhash64("ids")]
-    ranges = tokens.repartitionByRange(min(most, total // TASK_TOKENS + 1), *order).sortWithinPartitions(*order)
+    shared = spark.sparkContext.broadcast(definition)
+    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // MOST_TASK_BYTES + 1)
+    # Rows with equal ids are told apart by their texts, so that one range never has to hold all of them.
+    order = ["doc_id", F.xxhash64("text")]
+    ranges = texts.repartitionByRange(min(most, total // TASK_BYTES + 1), *order).sortWithinPartitions(*order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, file = TaskContext.get().partitionId(), 0, None
+        encode = piece_ids(shared.value).encode
         for batch in batches:
-            for some in chunks(batch, "ids"):
+            for some in chunks(batch, "text"):
                 file = file or _Writer(folder, id_type)
-                file.add(some)
+                file.add(some["doc_id"], [np.frombuffer(encode(t) + end, "<u4") for t in texts_of(some["text"])])
                 if file.tokens >= FILE_TOKENS:
                     yield _entry(file, part, number)
                     number, file = number + 1, None
