@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaffer.operators import history as hist
-from gaffer.operators import insights, registry, views
+from gaffer.operators import archive, forecast, insights, registry, views
 from gaffer.operators import standings as st
 from gaffer.operators import clock as season
 from gaffer.operators import flatten
@@ -26,7 +26,7 @@ from gaffer.session import new_run_folder
 from gaffer.sources import documents as docs
 from gaffer.sources.export import export_csv, read_export
 from gaffer.sources.store import TableStore
-from gaffer.sources.tables import HISTORY_COLUMNS, SCHEMAS, Inputs
+from gaffer.sources.tables import HISTORY_COLUMNS, REFRESH_INPUTS, Inputs
 
 
 def _landed(spark: SparkSession, data_dir: str, as_of: datetime | Column | None = None) -> Landed:
@@ -57,6 +57,12 @@ def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.current_document_index(_landed(spark, data_dir).parsed)
 
 
+def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed documents that changed something to an archive table and return it."""
+    store = _written(spark, "archive", {"raw_docs": archive.changed_documents(Inputs(spark, data_dir).raw_docs)})
+    return store.read("raw_docs")
+
+
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and emptiness of each input table."""
     inputs = Inputs(spark, data_dir)
@@ -64,7 +70,7 @@ def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.table(name).agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", (F.col("n_rows") == 0).alias("is_empty")
         )
-        for name in SCHEMAS
+        for name in REFRESH_INPUTS
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -243,6 +249,12 @@ def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_reconciliation(landed.current("league"), landed.leagues, landed.members)
 
 
+def manager_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered managers whose team or player names changed since they were first looked up."""
+    inputs = Inputs(spark, data_dir)
+    return archive.profile_changes(inputs.entry_documents, inputs.members)
+
+
 def free_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players that no manager of a league holds, ranked by season points."""
     landed = _landed(spark, data_dir)
@@ -444,6 +456,12 @@ def squad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.squad_changes(_landed(spark, data_dir).picks)
 
 
+def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manager's chance of finishing the season first in their league, and expected final points."""
+    landed = _landed(spark, data_dir)
+    return forecast.title_odds(landed.managers, landed.fetched_history)
+
+
 def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing delay per document kind and hour of fetch."""
     return insights.landing_freshness(insights.landing_delays(Inputs(spark, data_dir).raw_docs))

@@ -431,6 +431,41 @@ FROM combined"""
 PAGE_STANDINGS_FIRST = SORT_STANDINGS_BY_POINTS + "\nORDER BY row_no LIMIT 10"
 
 
+COMPACT_LANDING = _with(DOCUMENTS) + """,
+valid AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY landed_at) AS copy FROM docs WHERE reason IS NULL
+),
+compared AS (
+  SELECT *, lag(body) OVER (PARTITION BY kind, k_manager, k_league, k_gw ORDER BY fetched_at, doc_id) AS before
+  FROM valid WHERE copy = 1
+)
+SELECT doc_id, kind, manager_id, league_id, gameweek, fetched_at, landed_at, status, body
+FROM compared WHERE before IS NULL OR before <> body"""
+
+MANAGER_PROFILE_CHANGES = """
+WITH entries AS (
+  SELECT doc_id, manager_id, fetched_at, status, body FROM entry_archive
+  UNION ALL SELECT doc_id, manager_id, fetched_at, status, body FROM raw_docs WHERE kind = 'entry'
+),
+named AS (
+  SELECT manager_id, fetched_at, doc_id, coalesce(body ->> '$.entry.name', '') AS team_name,
+    coalesce(body ->> '$.entry.player_first_name', '') AS first_name,
+    coalesce(body ->> '$.entry.player_last_name', '') AS last_name
+  FROM (SELECT * FROM entries WHERE status = 200 AND json_valid(body))
+  WHERE json_type(body, '$.entry') = 'OBJECT' AND manager_id IN (SELECT manager_id FROM members)
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY manager_id ORDER BY fetched_at, doc_id) AS from_first,
+    row_number() OVER (PARTITION BY manager_id ORDER BY fetched_at DESC, doc_id DESC) AS from_newest
+  FROM named
+)
+SELECT o.manager_id, o.fetched_at AS first_fetched_at, n.fetched_at AS newest_fetched_at,
+  o.team_name AS old_team_name, n.team_name AS new_team_name, o.first_name AS old_first_name,
+  n.first_name AS new_first_name, o.last_name AS old_last_name, n.last_name AS new_last_name
+FROM placed o JOIN placed n ON o.manager_id = n.manager_id AND o.from_first = 1 AND n.from_newest = 1
+WHERE (o.team_name, o.first_name, o.last_name) <> (n.team_name, n.first_name, n.last_name)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the jobs whose default parameters SQL states."""
     return {
@@ -480,4 +515,6 @@ def reference_sql() -> dict[str, str]:
         "all_league_tables": ALL_LEAGUE_TABLES,
         "sort_standings": SORT_STANDINGS_BY_POINTS,
         "page_standings": PAGE_STANDINGS_FIRST,
+        "compact_landing": COMPACT_LANDING,
+        "manager_profile_changes": MANAGER_PROFILE_CHANGES,
     }

@@ -81,13 +81,26 @@ ID_REQUESTS = T.StructType(
     ]
 )
 
+ENTRY_ARCHIVE = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("manager_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "raw_docs": RAW_DOCS,
     "leagues": LEAGUES,
     "members": MEMBERS,
     "manager_history": HISTORY,
     "id_requests": ID_REQUESTS,
+    "entry_archive": ENTRY_ARCHIVE,
 }
+#: Tables that a refresh reads.
+REFRESH_INPUTS = ("raw_docs", "leagues", "members", "manager_history", "id_requests")
 
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
 MEMBER_COLUMNS = [f.name for f in MEMBERS.fields]
@@ -105,7 +118,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """The five stored input tables of one data folder, read lazily.
+    """The stored input tables of one data folder, read lazily.
 
     Each attribute is a fresh DataFrame over the folder, so Catalyst prunes
     columns and pushes filters into every scan separately.
@@ -134,6 +147,13 @@ class Inputs:
     def manager_history(self) -> DataFrame:
         return self.table("manager_history")
 
+    @property
+    def entry_documents(self) -> DataFrame:
+        """Archived entry documents and those of ``raw_docs``, with the columns of the latter."""
+        archived = self.table("entry_archive").selectExpr("*", "'entry' AS kind", "fetched_at AS landed_at")
+        landed = self.raw_docs.where("kind = 'entry'")
+        return landed.unionByName(archived, allowMissingColumns=True)
+
     @property
     def id_requests(self) -> DataFrame:
         return self.table("id_requests")

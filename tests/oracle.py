@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_docs", "leagues", "members", "manager_history", "id_requests")
+TABLES = ("raw_docs", "leagues", "members", "manager_history", "id_requests", "entry_archive")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

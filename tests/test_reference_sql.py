@@ -26,6 +26,8 @@ ODD_NAMES = [
     "backfill_history",
     "parse_manager_ids",
     "manager_registered",
+    "compact_landing",
+    "manager_profile_changes",
 ]
 
 
