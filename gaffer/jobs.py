@@ -186,10 +186,18 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.backfill_history(landed.fetched_history, missing)
 
 
-def sync_history(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
-    """Write stored history upserted with fetched history (gap fill, or full reload) as a new version."""
+def sync_history(
+    spark: SparkSession, data_dir: str, full: bool = False, store: TableStore | None = None, label: str | None = None
+) -> DataFrame:
+    """Write stored history upserted with fetched history (gap fill, or full reload) as a new version.
+
+    A run repeated with the same ``store`` and ``label`` keeps the version
+    that is there.
+    """
+    store = store or TableStore(spark, new_run_folder(spark, "history"))
     history = _landed(spark, data_dir).history(full).select(*HISTORY_COLUMNS)
-    return _written(spark, "history", {"manager_history": history}).read("manager_history")
+    store.write_tables({"manager_history": history}, label or refresh.run_label())
+    return store.read("manager_history")
 
 
 def sync_history_full(spark: SparkSession, data_dir: str) -> DataFrame:

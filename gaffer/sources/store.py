@@ -6,7 +6,9 @@ Layout under one root folder::
     <root>/_manifests/seq=<n>/             one small JSON dataset per commit
 
 A commit writes every table version first and then one manifest listing the
-version of every table (or, for an append-only table, its parts). Readers take the manifest with the greatest ``seq``,
+version of every table (or, for an append-only table, its parts). The manifest
+is written under a name that readers ignore and renamed into place, so a commit
+is there whole or not at all, and a second writer of the same number fails. Readers take the manifest with the greatest ``seq``,
 so they see all tables of one commit or of the previous one, never a mix; a
 run that fails before its manifest leaves the previous versions in force.
 Version labels are chosen by the caller from the input, so a replayed run
@@ -17,6 +19,7 @@ store works on any file system Spark can write to.
 from __future__ import annotations
 
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -120,9 +123,19 @@ class TableStore:
         seq = held_seq + 1
         rows = [(n, p.rsplit("version=", 1)[-1], p) for n, ps in sorted(current.items()) for p in ps]
         manifest = self.spark.createDataFrame(rows, _MANIFEST)
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_manifests/seq={seq}")
+        staged = f"{self.root}/_manifests/_staged-{uuid.uuid4().hex}"
+        manifest.coalesce(1).write.json(staged)
+        self._put_in_place(staged, f"{self.root}/_manifests/seq={seq}")
         return seq
 
+    def _put_in_place(self, staged: str, path: str) -> None:
+        """Rename a finished folder; fails if ``path`` exists."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.NONE
+        files = hadoop.FileContext.getFileContext(self.spark._jsc.hadoopConfiguration())
+        files.rename(hadoop.Path(staged), hadoop.Path(path), options)
+
     def append(self, df: DataFrame, name: str, label: str) -> str:
         """Add ``df`` as part ``label`` of the append-only table ``name`` and commit it."""
         path = self.write_version(df, name, label)

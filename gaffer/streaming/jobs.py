@@ -97,17 +97,20 @@ def _entry_rows(batch: DataFrame, members: DataFrame) -> DataFrame:
 
     Rows keep ``doc_manager`` (the requested manager) and ``_mark``, the
     document's (fetched_at, doc_id), so that newer documents can win later.
+    Each document also has one row without a gameweek, which lets one with an
+    empty history replace an older document.
     """
     docs = current_documents(parse_documents(batch), ("entry",))
     registered = members.select("manager_id").distinct()
     docs = docs.join(registered, "manager_id", "left_semi")
+    history = F.try_variant_get(F.col("doc"), "$.history", "array<variant>")
     keyed = docs.select(
         F.col("manager_id").alias("doc_manager"),
         F.struct("fetched_at", "doc_id").alias("_mark"),
-        F.explode(F.try_variant_get(F.col("doc"), "$.history", "array<variant>")).alias("h"),
+        F.explode(F.concat(F.array(F.lit(None).cast("variant")), F.coalesce(history, F.array()))).alias("h"),
     )
     h = F.col("h")
-    out = keyed.select(
+    return keyed.select(
         "doc_manager",
         "_mark",
         num(h, "$.id").alias("history_id"),
@@ -118,7 +121,6 @@ def _entry_rows(batch: DataFrame, members: DataFrame) -> DataFrame:
         opt_num(h, "$.entry").alias("manager_id"),
         opt_num(h, "$.event", "int").alias("gameweek"),
     )
-    return out.where(F.col("manager_id").isNotNull() & F.col("gameweek").isNotNull())
 
 
 def _newer_than(held: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ def history_upsert_stream(
         best = candidates.groupBy("doc_manager").agg(F.max("_mark").alias("_best"))
         newest = candidates.join(best, "doc_manager").where(F.col("_mark") == F.col("_best")).drop("_best")
         fetched_path = store.write_version(newest, "fetched_history", label)
-        fetched = spark.read.parquet(fetched_path)
+        fetched = spark.read.parquet(fetched_path).where("manager_id is not null and gameweek is not null")
         kept = stored_history.join(fetched.select("manager_id", "gameweek"), ["manager_id", "gameweek"], "left_anti")
         merged = fetched.select(*HISTORY_COLUMNS).unionByName(kept.select(*HISTORY_COLUMNS))
         history_path = store.write_version(merged, "manager_history", label)
