@@ -3,11 +3,14 @@
 Inputs are current documents (:func:`gaffer.sources.documents.current_documents`)
 with the parsed body in ``doc``. Numbers that are missing or null become 0,
 text becomes '' and flags false, except where a key field is missing, which
-drops the element instead. Text is kept exactly as sent.
+drops the element instead. Text is kept exactly as sent. ``keep`` names further
+columns of the documents to hand on with their rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,9 @@ def _only_registered(entry_docs: DataFrame, members: DataFrame) -> DataFrame:
     return entry_docs.join(registered, "manager_id", "left_semi")
 
 
-def flatten_managers(entry_docs: DataFrame, members: DataFrame, leagues: DataFrame) -> DataFrame:
+def flatten_managers(
+    entry_docs: DataFrame, members: DataFrame, leagues: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """One profile per registered manager with a current entry document.
 
     The league is the first element of ``league_set`` (0 when empty or
@@ -36,6 +41,7 @@ def flatten_managers(entry_docs: DataFrame, members: DataFrame, leagues: DataFra
         num(e, "$.entry.league_set[0]").alias("league_id"),
         num(e, "$.entry.transactions_event").alias("transactions_event"),
         num(e, "$.entry.transactions_total").alias("transactions_total"),
+        *keep,
     )
     names = leagues.select(F.col("league_id").alias("_league"), F.col("league_name").alias("_league_name"))
     # Managers without a league get a null key, which matches nothing and meets in no single task.
@@ -51,17 +57,18 @@ def flatten_managers(entry_docs: DataFrame, members: DataFrame, leagues: DataFra
         "league_id",
         "transactions_event",
         "transactions_total",
+        *keep,
     )
 
 
-def flatten_history(entry_docs: DataFrame, members: DataFrame) -> DataFrame:
+def flatten_history(entry_docs: DataFrame, members: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per history element of each registered manager's current entry document.
 
     The element's own ``entry`` and ``event`` give manager and gameweek;
     elements missing either are dropped.
     """
     rows = _only_registered(entry_docs, members).select(
-        F.explode(F.try_variant_get(F.col("doc"), "$.history", "array<variant>")).alias("h")
+        F.explode(F.try_variant_get(F.col("doc"), "$.history", "array<variant>")).alias("h"), *keep
     )
     h = F.col("h")
     out = rows.select(
@@ -72,6 +79,7 @@ def flatten_history(entry_docs: DataFrame, members: DataFrame) -> DataFrame:
         num(h, "$.points_on_bench").alias("points_on_bench"),
         opt_num(h, "$.entry").alias("manager_id"),
         opt_num(h, "$.event", "int").alias("gameweek"),
+        *keep,
     )
     return out.where(F.col("manager_id").isNotNull() & F.col("gameweek").isNotNull())
 
@@ -131,12 +139,13 @@ def league_member_ids(league_docs: DataFrame) -> DataFrame:
     return ids.where(F.col("manager_id").isNotNull()).distinct()
 
 
-def flatten_picks(pick_docs: DataFrame) -> DataFrame:
+def flatten_picks(pick_docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per named player in each current squad document, with the request keys."""
     rows = pick_docs.select(
         F.col("manager_id"),
         F.col("gameweek"),
         F.explode(F.try_variant_get(F.col("doc"), "$.picks", "array<variant>")).alias("p"),
+        *keep,
     )
     p = F.col("p")
     out = rows.select(
@@ -144,6 +153,7 @@ def flatten_picks(pick_docs: DataFrame) -> DataFrame:
         "manager_id",
         "gameweek",
         num(p, "$.position").alias("pick_position"),
+        *keep,
     )
     return out.where(F.col("player_id").isNotNull())
 
@@ -166,11 +176,12 @@ STAT_MEASURES = [
 STAT_TEXTS = ["influence", "creativity", "threat", "ict_index"]
 
 
-def flatten_player_stats(live_docs: DataFrame) -> DataFrame:
+def flatten_player_stats(live_docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per player of each gameweek's current live document, 18 measures."""
     rows = live_docs.select(
         F.col("gameweek"),
         F.explode(F.try_variant_get(F.col("doc"), "$.elements", "array<variant>")).alias("e"),
+        *keep,
     )
     e = F.col("e")
     out = rows.select(
@@ -179,6 +190,7 @@ def flatten_player_stats(live_docs: DataFrame) -> DataFrame:
         *[num(e, f"$.stats.{m}").alias(m) for m in STAT_MEASURES],
         *[text(e, f"$.stats.{t}").alias(t) for t in STAT_TEXTS],
         num(e, "$.stats.total_points").alias("total_points"),
+        *keep,
     )
     return out.where(F.col("player_id").isNotNull())
 

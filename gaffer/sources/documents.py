@@ -45,21 +45,22 @@ def key_columns() -> list[Column]:
 
 
 def _is_object(doc: Column, path: str) -> Column:
-    return F.try_variant_get(doc, path, "map<string,variant>").isNotNull()
+    return F.try_variant_get(doc, path, "struct<>").isNotNull()
 
 
 def _is_array(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "array<variant>").isNotNull()
 
 
-def _shape_ok(doc: Column) -> Column:
+def _shape_ok(framed: Column) -> Column:
+    """Whether the first element of the parsed frame has the shape of its kind."""
     kind = F.col("kind")
     return (
-        F.when(kind == "entry", _is_object(doc, "$.entry"))
-        .when(kind == "league", _is_object(doc, "$.league"))
-        .when(kind == "picks", _is_array(doc, "$.picks"))
-        .when(kind == "live", _is_array(doc, "$.elements"))
-        .when(kind == "fixtures", _is_array(doc, "$"))
+        F.when(kind == "entry", _is_object(framed, "$[0].entry"))
+        .when(kind == "league", _is_object(framed, "$[0].league"))
+        .when(kind == "picks", _is_array(framed, "$[0].picks"))
+        .when(kind == "live", _is_array(framed, "$[0].elements"))
+        .when(kind == "fixtures", _is_array(framed, "$[0]"))
         .otherwise(F.lit(False))
     )
 
@@ -74,19 +75,23 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     bracket and a closing marker, a body with anything after its value fails.
     A name that an object repeats is legal; the last one counts, for which this
     sets ``spark.sql.variant.allowDuplicateKeys`` in the session.
+
+    The parsed value comes out of a generator of one row. A filter on it, such
+    as ``valid``, then reads that value; pushed below a plain column, it would
+    parse the body again for each use.
     """
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = F.expr("try_parse_json('[' || body || ',\"end\"]')")
     alone = F.expr("try_variant_get(_framed, '$[1]', 'string') = 'end' AND try_variant_get(_framed, '$[2]', 'variant') IS NULL")
-    raw = raw.withColumn("_framed", F.when(F.col("status") == 200, framed))
-    doc = F.when(alone, F.expr("try_variant_get(_framed, '$[0]', 'variant')"))
-    parsed = raw.withColumn("doc", doc).drop("_framed")
+    raw = raw.select("*", F.explode(F.array(F.when(F.col("status") == 200, framed))).alias("_framed"))
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(F.col("doc").isNull(), F.lit("malformed"))
-        .when(~_shape_ok(F.col("doc")), F.lit("shape"))
+        .when(~F.coalesce(alone, F.lit(False)), F.lit("malformed"))
+        .when(~_shape_ok(F.col("_framed")), F.lit("shape"))
     )
-    return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    doc = F.when(alone, F.expr("try_variant_get(_framed, '$[0]', 'variant')"))
+    parsed = raw.withColumns({"doc": doc, "reason": reason}).drop("_framed")
+    return parsed.withColumn("valid", F.col("reason").isNull())
 
 
 def one_per_document(df: DataFrame) -> DataFrame:

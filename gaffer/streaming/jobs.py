@@ -27,6 +27,7 @@ from gaffer.functions import num, opt_num
 from gaffer.operators import clock as season
 from gaffer.operators.standings import pick_stats, ranked_rows, standings_columns, with_points_gap
 from gaffer.plans.landed import Landed
+from gaffer.plans.replay import standings_at
 from gaffer.sources.documents import current_documents, parse_documents, quarantine
 from gaffer.sources.store import TableStore
 from gaffer.sources.tables import HISTORY_COLUMNS, RAW_DOCS
@@ -279,3 +280,63 @@ def final_refresh(
     landed = Landed(raw=store.read("documents"), members=members, leagues=leagues, stored_history=stored_history)
     refresh_tables(store, landed, f"final-{uuid.uuid4().hex}", full=True)
     return store.read("standings")
+
+
+# standings history -----------------------------------------------------------
+def standings_history_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    store: TableStore,
+    members: DataFrame,
+    leagues: DataFrame,
+    stored_history: DataFrame,
+    checkpoint: str,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Keep the standings of every refresh that the clock marks as due in ``standings_history``.
+
+    A batch's documents can change refreshes from the earliest landing among
+    them on, and fixtures documents can change which refreshes are due from
+    their fetch on. Only refreshes from there on are worked out, all in one
+    plan. When documents arrive in order these are new and are appended;
+    otherwise they take the place of those held. :func:`final_history` adds
+    the refresh after the last document.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        label = _label(spark, "standings", checkpoint, batch_id)
+        # The batch's own documents, also when a replay finds them stored already.
+        fetched = F.when(F.col("kind") == "fixtures", F.col("fetched_at"))
+        since = batch.agg(F.least(F.min("landed_at"), F.min(fetched)).alias("since")).first().since
+        docs = _append(store, "documents", _new_documents(batch, store, "documents"), label)
+        if since is None:
+            return
+        clock = clock_table(docs.where("kind = 'fixtures'"))
+        due = clock.where(F.col("refresh_due") & (F.col("snapshot_at") >= F.lit(since))).select("snapshot_at")
+        rows = standings_at(docs, members, leagues, stored_history, due)
+        held = store.read("standings_history")
+        if held is None or held.where(F.col("refreshed_at") >= F.lit(since)).isEmpty():
+            store.append(rows, "standings_history", label)
+            return
+        kept = held.where(F.col("refreshed_at") < F.lit(since))
+        store.write_tables({"standings_history": kept.unionByName(rows)}, label)
+
+    stream = landed_stream(spark, landing_dir, files_per_batch)
+    return _start(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_INTERVAL})
+
+
+def final_history(
+    store: TableStore, members: DataFrame, leagues: DataFrame, stored_history: DataFrame
+) -> DataFrame:
+    """The kept standings of all refreshes, with a last refresh at the newest landing.
+
+    The last refresh goes to a table of its own, since it gives way to a later
+    one when more documents land.
+    """
+    docs = store.read("documents")
+    newest = docs.agg(F.max("landed_at").alias("landed_at"))
+    rows = standings_at(docs, members, leagues, stored_history, newest)
+    store.write_tables({"last_standings": rows}, f"final-{uuid.uuid4().hex}")
+    earlier = store.read("standings_history").where(F.col("refreshed_at") < newest.scalar())
+    return earlier.unionByName(store.read("last_standings"))
