@@ -58,9 +58,13 @@ class LanguageModel:
         filled = np.array([len(t) > 3 for t in folded], bool)
         if not filled.any():
             return result
-        slots, starts = _slots(b"".join(t for t, ok in zip(folded, filled) if ok))
+        joined = b"".join(t for t, ok in zip(folded, filled) if ok)
+        slots, starts = _slots(joined)
         sizes = np.array([len(t) for t, ok in zip(folded, filled) if ok])
-        likely = np.add.reduceat(self.table[slots], starts, axis=0)
+        letters = np.frombuffer(joined, np.uint8)
+        likely = self.table[slots]
+        likely[(letters[:-2] == 32) & (letters[1:-1] == 32)] = 0  # these reach from one text into the next
+        likely = np.add.reduceat(likely, starts, axis=0)
         best = likely.max(axis=1, keepdims=True)
         likely = np.exp(np.maximum(likely - best, -60.0))
         firsts = np.searchsorted(starts, np.concatenate(([0], np.cumsum(sizes)[:-1])))

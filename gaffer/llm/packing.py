@@ -31,7 +31,7 @@ _COMMON = bytes([*range(128), *range(0x80, 0xC0), 0xC3])
 _RARE_SIGNS = (b"\xc3\x97", b"\xc3\xb7")
 #: Letters and digits to "a", sentence marks to a full stop, white space to a space, other marks to "x".
 _SHAPE = bytes(
-    32 if c < 33 else 46 if c in b".," else 97 if c > 127 or chr(c).isalnum() else 120 for c in range(256)
+    32 if c in b" \t\n\v\f\r" else 46 if c in b".," else 97 if c > 127 or chr(c).isalnum() else 120 for c in range(256)
 )
 
 

@@ -171,9 +171,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     ranges are read.
     """
     stretch = F.expr(f"offset div {SPLIT_BYTES}")
+    # The rows are few and short, so the tasks are counted by the bytes that they stand for.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // SPLIT_BYTES + 1
     wanted = (
         index.select("archive", "offset", "length", stretch.alias("stretch"))
-        .repartition("archive", "stretch")
+        .repartition(tasks, "archive", "stretch")
         .sortWithinPartitions("archive", "offset")
     )
     types = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}

@@ -111,3 +111,12 @@ def test_a_document_labelled_twice_counts_once(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (3, None), (None, 1)], "doc_id long, toxic int")
     assert [tuple(r) for r in labelled_sample(docs, labels, "toxic", 10).collect()] == [("a", 1)]
+
+
+def test_a_text_has_the_same_languages_alone_and_among_others():
+    rng = np.random.default_rng(3)
+    model = languages.LanguageModel(("de", "en", "es"), rng.normal(-9, 2, (languages.SLOTS, 3)).astype(np.float32))
+    texts = ["".join(rng.choice(list("abcdé "), rng.integers(0, 12))).encode() for _ in range(400)]
+    together = model.proportions(texts)
+    alone = np.array([model.proportions([text])[0] for text in texts])
+    assert np.abs(alone - together).max() < 1e-9 and (alone.argmax(axis=1) == together.argmax(axis=1)).all()

@@ -89,7 +89,7 @@ def test_tokenising_by_words_equals_whole_texts():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     encode = packing.word_ids(open(TOKENIZER, encoding="utf-8").read()).encode
     rng = random.Random(4)
-    letters = "aAbé.,  \n'<|>sStT1́İΣ×ßç€- "
+    letters = "aAbé.,  \n\t\x01\x1c\x7f'<|>sStT1́İΣ×ßç€- "
     for _ in range(1500):
         text = "".join(rng.choice(letters) for _ in range(rng.randrange(1, 30)))
         want = tokenizer.encode(text, add_special_tokens=False).ids
