@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -83,11 +84,15 @@ class TableStore:
     def read(self, name: str) -> DataFrame | None:
         """The table in force (all its parts), or None when the store does not hold it."""
         parts = self.manifest().get(name)
-        return None if not parts else self.spark.read.parquet(*parts)
+        if not parts:
+            return None
+        # Folders below a part may be partitions, which Spark finds from the folder that all parts share.
+        table = parts[0].rsplit("/version=", 1)[0]
+        return self.spark.read.option("basePath", table).parquet(*parts).drop("version")
 
     # writing -----------------------------------------------------------------
-    def write_version(self, df: DataFrame, name: str, label: str) -> str:
-        """Write ``df`` as version ``label`` of ``name`` and return its path.
+    def write_version(self, df: DataFrame, name: str, label: str, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` as version ``label`` of ``name``, in folders by ``partition_by``, and return its path.
 
         A complete version of the same label is reused as it is (the label
         names its input, so its content is the same); a partial one left by
@@ -102,7 +107,7 @@ class TableStore:
             if _exists(self.spark, f"{path}/_SUCCESS"):
                 return path
             if not _exists(self.spark, path):
-                df.write.mode("errorifexists").parquet(path)
+                df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
                 return path
             attempt += 1
 
@@ -136,9 +141,9 @@ class TableStore:
         files = hadoop.FileContext.getFileContext(self.spark._jsc.hadoopConfiguration())
         files.rename(hadoop.Path(staged), hadoop.Path(path), options)
 
-    def append(self, df: DataFrame, name: str, label: str) -> str:
+    def append(self, df: DataFrame, name: str, label: str, partition_by: Sequence[str] = ()) -> str:
         """Add ``df`` as part ``label`` of the append-only table ``name`` and commit it."""
-        path = self.write_version(df, name, label)
+        path = self.write_version(df, name, label, partition_by)
         self.commit({}, appended={name: path})
         return path
 

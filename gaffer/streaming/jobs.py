@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -340,3 +341,51 @@ def final_history(
     store.write_tables({"last_standings": rows}, f"final-{uuid.uuid4().hex}")
     earlier = store.read("standings_history").where(F.col("refreshed_at") < newest.scalar())
     return earlier.unionByName(store.read("last_standings"))
+
+
+# filing ----------------------------------------------------------------------
+FILED_BY = ["filed_as", "fetch_day"]
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _filed_as(kind: Column) -> Column:
+    """Folder name of a kind: different for every text, for an empty one and for null."""
+    return F.coalesce(F.concat(F.lit("kind-"), F.url_encode(kind)), F.lit("none"))
+
+
+def file_documents_stream(
+    spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str, trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """File every landed document once in ``filed_documents``, in a folder for its kind and UTC day of fetch.
+
+    Ids of filed documents are in the stream's state, which is kept on disk
+    unless the session names another provider; no batch reads the documents
+    filed before. Read them with :func:`filed_documents`.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
+        spark.conf.set(_STATE_PROVIDER, _STATE_ON_DISK)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        filed = batch.select(_filed_as(F.col("kind")).alias("filed_as"), day.alias("fetch_day"), *RAW_DOCS.names)
+        # Few files for each folder, and several tasks for a folder with much in it.
+        spread = filed.hint("rebalance", *FILED_BY)
+        store.append(spread, "filed_documents", _label(spark, "filing", checkpoint, batch_id), FILED_BY)
+
+    stream = landed_stream(spark, landing_dir, files_per_batch).dropDuplicates(["doc_id"])
+    return _start(stream, handle, checkpoint, trigger or {"processingTime": REFRESH_INTERVAL})
+
+
+def filed_documents(store: TableStore, kind: str | None = None, day: date | None = None) -> DataFrame:
+    """Filed documents with their ``fetch_day``; of one kind or day, only its own folders are opened."""
+    columns = ["doc_id", "kind", "fetch_day", *RAW_DOCS.names[2:]]
+    filed = store.read("filed_documents")
+    if filed is None:
+        return store.spark.createDataFrame([], RAW_DOCS).withColumn("fetch_day", F.lit(None).cast("date")).select(columns)
+    if kind is not None:
+        filed = filed.where(F.col("filed_as") == _filed_as(F.lit(kind)))
+    if day is not None:
+        filed = filed.where(F.col("fetch_day") == F.lit(day))
+    return filed.select(columns)
