@@ -464,6 +464,12 @@ def squad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.squad_changes(_landed(spark, data_dir).picks)
 
 
+def all_play_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each manager would stand had they met every rival of their league in every gameweek."""
+    landed = _landed(spark, data_dir)
+    return insights.all_play_table(landed.fetched_history, landed.managers)
+
+
 def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's chance of finishing the season first in their league, and expected final points."""
     landed = _landed(spark, data_dir)

@@ -442,6 +442,23 @@ compared AS (
 SELECT doc_id, kind, manager_id, league_id, gameweek, fetched_at, landed_at, status, body
 FROM compared WHERE before IS NULL OR before <> body"""
 
+ALL_PLAY_TABLE = _with(DOCUMENTS, FLAT_TABLES) + """,
+played AS (
+  SELECT m.league_id, m.manager_id, h.gameweek, max(h.points) AS points
+  FROM fh h JOIN mgr m USING (manager_id) WHERE m.league_id <> 0 GROUP BY ALL
+),
+met AS (
+  SELECT a.manager_id, a.league_id, count(*) FILTER (a.points > b.points) AS n_won,
+    count(*) FILTER (a.points = b.points) AS n_drawn, count(*) FILTER (a.points < b.points) AS n_lost
+  FROM played a LEFT JOIN played b
+    ON a.league_id = b.league_id AND a.gameweek = b.gameweek AND a.manager_id <> b.manager_id
+  GROUP BY ALL
+)
+SELECT manager_id, league_id,
+  CAST(rank() OVER (PARTITION BY league_id ORDER BY 3 * n_won + n_drawn DESC) AS INTEGER) AS pos,
+  n_won, n_drawn, n_lost, 3 * n_won + n_drawn AS match_points
+FROM met"""
+
 MANAGER_PROFILE_CHANGES = """
 WITH entries AS (
   SELECT doc_id, manager_id, fetched_at, status, body FROM entry_archive
@@ -516,5 +533,6 @@ def reference_sql() -> dict[str, str]:
         "sort_standings": SORT_STANDINGS_BY_POINTS,
         "page_standings": PAGE_STANDINGS_FIRST,
         "compact_landing": COMPACT_LANDING,
+        "all_play_table": ALL_PLAY_TABLE,
         "manager_profile_changes": MANAGER_PROFILE_CHANGES,
     }

@@ -27,6 +27,7 @@ ODD_NAMES = [
     "parse_manager_ids",
     "manager_registered",
     "compact_landing",
+    "all_play_table",
     "manager_profile_changes",
 ]
 
