@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -176,6 +177,47 @@ def test_articles_inside_marked_sections_and_forms():
         assert html_text.main_text(f"<body>{page}</body>") == "", page
 
 
+PROSE = "This is a long enough paragraph of running text that no menu or footer would hold, with a few commas."
+
+
+def test_furniture_beside_an_article_is_dropped():
+    names = "sidebar notice newsletter promo menu subscribe site-header cookie-bar comment-body commentlist ad-slot other"
+    for name in names.split():
+        for page in (
+            f'<article><p>{PROSE}</p></article><div class="{name}"><p>{PROSE}</p></div>',
+            f'<div class="{name}"><p>{PROSE}</p></div><main><p>{PROSE}</p></main>',
+        ):
+            assert html_text.main_text(f"<body>{page}</body>") == PROSE, page
+    assert html_text.main_text(f"<article><p>{PROSE}</p></article><form><p>{PROSE}</p></form>") == PROSE
+    # Without an article, marked sections give way to plain ones.
+    plain = f"<div><p>{PROSE}</p><p>{PROSE}</p></div>"
+    assert html_text.main_text(f'{plain}<div class="sidebar"><p>{PROSE}</p></div>') == f"{PROSE}\n{PROSE}"
+    # A short teaser does not displace the text of the page.
+    teaser = "<article><a href=x>Read on</a></article>"
+    assert html_text.main_text(f"{plain}{teaser}").startswith(f"{PROSE}\n{PROSE}")
+
+
+def test_broken_tags_lose_no_text():
+    for page, want in (
+        ("<p title=it's>Second</p><p>third isn't</p>", "Second\nthird isn't"),
+        ('<p title="a>First</p><p>second</p>', "First\nsecond"),
+        ("<p data-class='ad' title='x > y'>First</p><div data-id=ad><p>second</p></div>", "First\nsecond"),
+        ("<p>1 < 2 and </3 x>so</p><p>cut <a href='http://x", "1 < 2 and so\ncut"),
+        (f"<p>&#{'0' * 6000}65; &#{'9' * 6000};</p>", "A \ufffd"),
+        ("<p>x<!--> y</p>", "x y"),
+    ):
+        assert html_text.main_text(f"<article>{page}") == want, page[:80]
+
+
+def test_time_grows_with_the_length_of_a_broken_page():
+    parts = ("<a ", "<a b='", '<a b=">" ', "<!x ", "</script ", "<script></script ", "<div>", "<p class=", "<p class ", "&#", "<p a='\"")
+    for part in parts:
+        for page in (part * (1_000_000 // len(part)), "<div>" * 50_000 + "</ul>" * 50_000 + part * 50_000 + ">"):
+            started = time.process_time()
+            html_text.main_text(page)
+            assert time.process_time() - started < 10, part
+
+
 def test_licence_notices(spark):
     plain = "The river runs past the old mill and the children play there all summer."
     rows = [(k, f"{plain} {k}\nNothing to see in line {k} of this text") for k in range(60)]
