@@ -476,6 +476,17 @@ def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.title_odds(landed.managers, landed.fetched_history)
 
 
+def ownership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of a player in a squad, what it scored and who held the player before."""
+    landed = _landed(spark, data_dir)
+    return insights.ownership_spells(landed.picks, landed.managers, landed.player_stats)
+
+
+def player_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's forecast and actual points in every gameweek, from earlier gameweeks only."""
+    return forecast.player_forecast(_landed(spark, data_dir).player_stats)
+
+
 def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing delay per document kind and hour of fetch."""
     return insights.landing_freshness(insights.landing_delays(Inputs(spark, data_dir).raw_docs))

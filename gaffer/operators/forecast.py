@@ -1,4 +1,4 @@
-"""How the season may end: chances worked out from the points managers have scored so far.
+"""What may still come: managers' chances in their leagues, and players' points in the next gameweek.
 
 A manager's remaining gameweeks are taken as independent draws from their own
 gameweek points. The distribution of their sum is the distribution of one draw
@@ -25,6 +25,8 @@ BLOCK_MANAGERS = 500
 #: Totals that a league's chances are worked out for; a wider range is covered in equal steps.
 MOST_TOTALS = 1 << 16
 _LEAST = 1e-300
+#: Weeks that the mean of all players counts for in a player's forecast while nobody has played twice.
+FIRST_WEEKS = 5
 
 
 def _chances(row, lo: int, step: int, totals: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,3 +111,57 @@ def title_odds(managers: DataFrame, history: DataFrame, block_managers: int = BL
     return own.join(odds, "manager_id").select(
         "manager_id", "league_id", "current_points", expected.alias("expected_points"), "win_probability"
     )
+
+
+def player_forecast(player_stats: DataFrame) -> DataFrame:
+    """Each player's forecast points for every gameweek held and the next one, beside the actual points.
+
+    The forecast is the player's mean over earlier gameweeks, drawn towards the
+    mean of all players. How far follows from those gameweeks too: the more
+    players' results vary from week to week, and the less players differ, the
+    more weeks it takes for their own mean to count. Players need an earlier
+    row; nothing of the forecast gameweek itself or a later one is used.
+    """
+    scored = saved(
+        player_stats.where(F.col("gameweek").between(1, SEASON_GAMEWEEKS))
+        .groupBy("player_id", "gameweek")
+        .agg(F.sum("total_points").alias("points")),
+        "player-points",
+    )
+    following = scored.agg((F.max("gameweek") + 1).alias("gameweek")).where(F.col("gameweek") <= SEASON_GAMEWEEKS)
+    weeks = scored.select("gameweek").union(following).distinct()
+    later = F.explode(F.sequence(F.col("gameweek") + 1, F.lit(SEASON_GAMEWEEKS)))
+    records = (
+        scored.where(F.col("gameweek") < SEASON_GAMEWEEKS)
+        .select("player_id", "points", later.alias("gameweek"))
+        .join(weeks, "gameweek", "left_semi")
+        .groupBy("gameweek", "player_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("points").alias("mean"),
+            F.coalesce(F.var_samp("points") * (F.count("*") - 1), F.lit(0.0)).alias("spread"),
+        )
+    )
+    everyone = records.groupBy("gameweek").agg(
+        (F.sum(F.col("mean") * F.col("n")) / F.sum("n")).alias("overall"),
+        F.try_divide(F.sum("spread"), F.sum(F.col("n") - 1)).alias("within"),
+        F.coalesce(F.var_samp("mean"), F.lit(0.0)).alias("between"),
+        F.avg(1 / F.col("n")).alias("noise"),
+    )
+    # Differences between players are what chance alone does not explain of their means.
+    skill = F.col("between") - F.col("within") * F.col("noise")
+    own = (
+        F.when(F.col("within").isNull(), F.col("n") / (F.col("n") + FIRST_WEEKS))
+        .when(skill > 0, F.col("n") * skill / (F.col("n") * skill + F.col("within")))
+        .otherwise(0.0)
+    )
+    return (
+        records.join(everyone, "gameweek")
+        .join(scored, ["gameweek", "player_id"], "left")
+        .select(
+            "player_id",
+            "gameweek",
+            (F.col("overall") + own * (F.col("mean") - F.col("overall"))).alias("predicted_points"),
+            F.col("points").alias("actual_points"),
+        )
+    )

@@ -483,6 +483,45 @@ FROM placed o JOIN placed n ON o.manager_id = n.manager_id AND o.from_first = 1
 WHERE (o.team_name, o.first_name, o.last_name) <> (n.team_name, n.first_name, n.last_name)"""
 
 
+OWNERSHIP_SPELLS = f"""
+WITH {DOCUMENTS}, {FLAT_TABLES},
+held AS (
+  SELECT p.manager_id, m.league_id, p.player_id, p.gameweek, bool_or(p.pick_position BETWEEN 1 AND 11) AS started
+  FROM picks p JOIN mgr m USING (manager_id) WHERE p.gameweek IS NOT NULL GROUP BY ALL
+),
+squads AS (
+  SELECT manager_id, gameweek, lag(gameweek) OVER (PARTITION BY manager_id ORDER BY gameweek) AS before
+  FROM (SELECT DISTINCT manager_id, gameweek FROM held)
+),
+starts AS (
+  SELECT h.* FROM held h JOIN squads s USING (manager_id, gameweek)
+  WHERE NOT EXISTS (
+    SELECT 1 FROM held o WHERE o.manager_id = h.manager_id AND o.player_id = h.player_id AND o.gameweek = s.before)
+),
+spans AS (
+  SELECT *, lead(gameweek, 1, 1000) OVER (PARTITION BY manager_id, player_id ORDER BY gameweek) AS next_start FROM starts
+),
+scored AS (SELECT player_id, gameweek, sum(total_points) AS points FROM stats GROUP BY ALL),
+spells AS (
+  SELECT s.manager_id, s.player_id, s.gameweek AS first_gameweek, max(h.gameweek) AS last_gameweek, s.league_id,
+    count(*) AS n_gameweeks, CAST(coalesce(sum(p.points) FILTER (h.started), 0) AS BIGINT) AS points
+  FROM spans s
+  JOIN held h ON h.manager_id = s.manager_id AND h.player_id = s.player_id AND h.gameweek >= s.gameweek
+    AND h.gameweek < s.next_start
+  LEFT JOIN scored p ON p.player_id = h.player_id AND p.gameweek = h.gameweek
+  GROUP BY s.manager_id, s.player_id, s.gameweek, s.league_id
+),
+previous AS (
+  SELECT s.manager_id, s.player_id, s.first_gameweek, o.manager_id AS previous_manager_id
+  FROM spells s JOIN held o ON o.league_id = s.league_id AND o.player_id = s.player_id
+    AND o.manager_id <> s.manager_id AND o.gameweek < s.first_gameweek
+  WHERE s.league_id <> 0
+  QUALIFY row_number() OVER (
+    PARTITION BY s.manager_id, s.player_id, s.first_gameweek ORDER BY o.gameweek DESC, o.manager_id) = 1
+)
+SELECT s.*, p.previous_manager_id FROM spells s LEFT JOIN previous p USING (manager_id, player_id, first_gameweek)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the jobs whose default parameters SQL states."""
     return {
@@ -534,5 +573,6 @@ def reference_sql() -> dict[str, str]:
         "page_standings": PAGE_STANDINGS_FIRST,
         "compact_landing": COMPACT_LANDING,
         "all_play_table": ALL_PLAY_TABLE,
+        "ownership_spells": OWNERSHIP_SPELLS,
         "manager_profile_changes": MANAGER_PROFILE_CHANGES,
     }

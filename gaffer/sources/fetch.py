@@ -11,6 +11,7 @@ steps read what was landed, never the fetching plan itself.
 from __future__ import annotations
 
 import hashlib
+import http.client
 import sys
 import urllib.error
 import urllib.request
@@ -31,7 +32,7 @@ Transport = Callable[[str], tuple[int, str]]
 
 
 class HttpTransport:
-    """GET ``base_url + path``; network failures become status 0 with the error as body."""
+    """GET ``base_url + path``; network failures and responses cut off in transfer become status 0 with the error as body."""
 
     def __init__(self, base_url: str, timeout_s: float = 10.0):
         self.base_url = base_url.rstrip("/")
@@ -42,11 +43,19 @@ class HttpTransport:
             with urllib.request.urlopen(self.base_url + path, timeout=self.timeout_s) as resp:
                 return int(resp.status), resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
-            return int(err.code), err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError) as err:
+            return int(err.code), _body_of(err)
+        except (http.client.HTTPException, OSError) as err:
             return 0, str(err)
 
 
+def _body_of(response: urllib.error.HTTPError) -> str:
+    """The body of an error response, or what is wrong with it if it was cut off."""
+    try:
+        return response.read().decode("utf-8", errors="replace")
+    except (http.client.HTTPException, OSError) as err:
+        return str(err)
+
+
 def _doc_id(path: str, fetched_at: datetime) -> int:
     digest = hashlib.blake2b(f"{path}|{fetched_at.isoformat()}".encode(), digest_size=8).digest()
     return int.from_bytes(digest, "big") & ((1 << 63) - 1)

@@ -7,9 +7,10 @@ from itertools import product
 import pytest
 from builders import RawDocs, frame
 
+from gaffer import jobs
 from gaffer.functions import SEASON_GAMEWEEKS
 from gaffer.operators.archive import changed_documents, profile_changes
-from gaffer.operators.forecast import title_odds
+from gaffer.operators.forecast import player_forecast, title_odds
 
 
 def entry(name: str, first: str = "Ann", last: str | None = "Lee") -> dict:
@@ -88,3 +89,37 @@ def test_odds_equal_enumeration(spark, block, remaining):
 def test_odds_without_rows(spark):
     none = spark.createDataFrame([], "manager_id long, league_id long, overall_points long")
     assert title_odds(none, spark.createDataFrame([], "manager_id long, gameweek int, points long")).count() == 0
+
+
+def test_forecasts_use_earlier_gameweeks_only(spark):
+    schema = "player_id long, gameweek int, total_points long"
+    rows = [(p, g, (p * 7 + g * g * 5) % 11 + p % 4) for p in range(1, 40) for g in (1, 2, 3, 5, 6) if p % 5 or g > 2]
+    rows += [(1, 2, 4), (1, None, 9), (1, 39, 9)]
+
+    def forecast(given):
+        return {(r.player_id, r.gameweek): r for r in player_forecast(spark.createDataFrame(given, schema)).collect()}
+
+    found = forecast(rows)
+    first = {p: min(g for q, g, _ in rows if q == p and g) for p in range(1, 40)}
+    assert set(found) == {(p, g) for p in first for g in (2, 3, 5, 6, 7) if g > first[p]}
+    assert found[1, 2].actual_points == sum(x for p, g, x in rows if (p, g) == (1, 2))
+    assert found[1, 7].actual_points is None
+    changed = forecast([(p, g, x if g and g < 5 else 1000 * p) for p, g, x in rows if (p, g) != (3, 5)])
+    for key, row in found.items():
+        assert row.predicted_points == row.predicted_points
+        if key[1] <= 5:
+            assert changed[key].predicted_points == pytest.approx(row.predicted_points)
+    assert forecast([]) == {}
+    assert [r.predicted_points for r in forecast([(1, 1, 3), (1, 38, 5)]).values()] == [3.0]
+
+
+def test_forecasts_beat_each_players_own_mean(spark, test_data_dir):
+    """By two per cent at least, in root mean squared error."""
+    stats = jobs.flatten_player_stats(spark, f"{test_data_dir}/sf0.001").select("player_id", "gameweek", "total_points")
+    table = player_forecast(stats).where("actual_points IS NOT NULL").toPandas()
+    points = stats.toPandas()
+    both = table.merge(points, on="player_id", suffixes=("", "_before")).query("gameweek_before < gameweek")
+    plain = both.groupby(["player_id", "gameweek"]).total_points.mean().rename("plain").reset_index()
+    table = table.merge(plain, on=["player_id", "gameweek"])
+    errors = [((table[c] - table.actual_points) ** 2).mean() ** 0.5 for c in ("predicted_points", "plain")]
+    assert len(table) > 1000 and errors[0] < 0.98 * errors[1], errors

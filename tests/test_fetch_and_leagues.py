@@ -5,7 +5,10 @@ Leagues, managers and responses are made up for the tests.
 
 from __future__ import annotations
 
+import http.client
+import io
 import json
+import urllib.error
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +16,7 @@ from builders import RawDocs, frame, write_tables
 
 from gaffer import jobs
 from gaffer.operators.registry import refresh_requests
-from gaffer.sources.fetch import fetch_documents, land_documents
+from gaffer.sources.fetch import HttpTransport, fetch_documents, land_documents
 
 LEAGUE = {
     "league": {"admin_entry": 11, "closed": True, "draft_dt": "2026-08-10T18:30:00Z", "name": " Sunday Cup", "start_event": 1},
@@ -47,6 +50,36 @@ def test_fetch_lands_good_and_failed_responses(spark, scratch):
         assert (row.kind, row.league_id, row.gameweek) == ("entry", None, None)
 
 
+def test_a_response_cut_off_in_transfer_is_a_failed_fetch(monkeypatch):
+    """The answers are made up for the test; no connection is opened."""
+
+    class Wire:
+        def __init__(self, sent: bytes):
+            self.sent = sent
+
+        def makefile(self, *_):
+            return io.BytesIO(self.sent)
+
+    def answer(sent: bytes):
+        def opened(*_, **__):
+            response = http.client.HTTPResponse(Wire(sent))
+            response.begin()
+            if response.status != 200:
+                raise urllib.error.HTTPError("u", response.status, "bad", response.headers, response)
+            return response
+
+        monkeypatch.setattr("urllib.request.urlopen", opened)
+        return HttpTransport("http://data.invalid")("/entry/1")
+
+    head = b"HTTP/1.1 %d X\r\nContent-Length: 9\r\n\r\n"
+    assert answer(head % 200 + b'{"a": 12}') == (200, '{"a": 12}')
+    assert answer(head % 404 + b"not found") == (404, "not found")
+    status, error = answer(head % 200 + b'{"a"')
+    assert status == 0 and "IncompleteRead" in error
+    assert answer(head % 503 + b"bus")[0] == 503
+    assert answer(b"rubbish\r\n")[0] == 0
+
+
 def test_leagues_and_members_come_from_the_newest_document(spark, scratch):
     docs = RawDocs()
     older = {"league": {"name": "Old name"}, "league_entries": [{"entry_id": 99, "id": 1}]}

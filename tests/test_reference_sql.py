@@ -28,6 +28,7 @@ ODD_NAMES = [
     "manager_registered",
     "compact_landing",
     "all_play_table",
+    "ownership_spells",
     "manager_profile_changes",
 ]
 
