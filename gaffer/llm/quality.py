@@ -117,6 +117,24 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, step
     return model
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
+    """Share of good documents among ``unlabelled`` feature rows, from trusted good ones alone.
+
+    A classifier fitted on every other row orders the remaining ones. Above any
+    score, unlabelled rows number at least the prior times the share of good
+    ones found there, and just that where no bad ones reach. The score with the
+    lowest bound on this ratio, sampling error included, gives the estimate.
+    """
+    model = fit_quality(positive[::2], unlabelled[::2], 0.5)
+    good, mixed = (np.sort(model.scores(rows[1::2] if len(rows) > 1 else rows)) for rows in (positive, unlabelled))
+    cuts = np.unique(good)
+    of_good = 1 - np.searchsorted(good, cuts) / len(good)
+    of_mixed = 1 - np.searchsorted(mixed, cuts) / len(mixed)
+    error = sum(np.sqrt(np.log(4 / doubt) / 2 / len(rows)) for rows in (good, mixed))
+    best = np.argmin((of_mixed + error) / of_good)
+    return float(np.clip(of_mixed[best] / of_good[best], 0.01, 0.99))
+
+
 def _feature_rows(texts: DataFrame) -> np.ndarray:
     """Features of a bounded sample of texts, on the driver."""
 
@@ -130,17 +148,16 @@ def _feature_rows(texts: DataFrame) -> np.ndarray:
 def learn_quality(labelled: DataFrame, unlabelled: DataFrame) -> QualityModel | None:
     """Fit the classifier from bounded samples.
 
-    ``labelled`` has ``text`` and ``label`` (1 good, 0 bad), ``unlabelled``
-    has ``text``. Only the good rows train as labelled ones; the share of
-    label 1 estimates the class prior. Without good rows or texts there is
-    nothing to learn and the result is None.
+    ``labelled`` has ``text`` and ``label`` (1 good), ``unlabelled`` has
+    ``text``. Only good rows are used as labelled ones, so no bad ones are
+    needed: the class prior is estimated from both samples. Without good rows
+    or texts there is nothing to learn and the result is None.
     """
-    share = labelled.agg(F.avg(F.col("label").cast("double"))).first()[0]
     good = _feature_rows(labelled.where("label > 0"))
     mixed = _feature_rows(unlabelled.where("text is not null"))
     if not len(good) or not len(mixed):
         return None
-    return fit_quality(good, mixed, min(0.99, max(0.01, share)))
+    return fit_quality(good, mixed, estimate_prior(good, mixed))
 
 
 def _scores(texts: list[bytes], model: QualityModel | None) -> np.ndarray:
