@@ -29,7 +29,7 @@ LOOK_ALIKES = {
     "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t",
     "у": "y", "х": "x", "ѕ": "s", "і": "i", "ј": "j", "ԁ": "d", "ԛ": "q", "ԝ": "w", "һ": "h", "ӏ": "l",
     "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
-    "ı": "i", "ɑ": "a", "ɡ": "g", "ʟ": "l", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t",
+    "ı": "i", "ø": "o", "μ": "u", "ɑ": "a", "ɡ": "g", "ʟ": "l", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t",
 }
 
 #: Harmless phrases that contain words often used as insults.
@@ -38,22 +38,30 @@ EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish", "pond scum"
 BEGINNING_LETTERS = (4, 5, 6, 7)
 
 
-def _folding() -> dict[int, str]:
-    """Translation table: look-alikes and full-width forms to Latin letters, other marks to spaces."""
+def _folding() -> dict[int, str | None]:
+    """Translation table for decomposed lower-case text: look-alikes to Latin letters, other marks to spaces.
+
+    Accents and characters without width disappear.
+    """
     table = {ord(k): v for k, v in LOOK_ALIKES.items()}
     for code in range(0x250):
         char = chr(code)
         if code not in table and not char.isalnum():
             table[code] = " "
     table |= {code: " " for code in range(0x2000, 0x2070)}
-    table |= {code: None for code in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)}
-    table |= {code: unicodedata.normalize("NFKC", chr(code)).lower() for code in range(0xFF10, 0xFF5B)}
-    return table
+    return table | {code: None for code in (0xAD, 0x200B, 0x200C, 0x200D, 0x2044, 0x2060, 0xFEFF, *range(0x300, 0x370))}
 
 
 _FOLDING = _folding()
-#: The same table for Latin-1 bytes, which nearly all Western text fits; marks that fold to nothing stay out of it.
-_LATIN = "".join(chr(c) if c == 0xAD else chr(c).lower().translate(_FOLDING) for c in range(256)).encode("latin-1")
+
+
+def _plain(text: str) -> str:
+    """``text`` with accents, styled and full-width letters, case and look-alikes folded."""
+    return unicodedata.normalize("NFKD", text).lower().translate(_FOLDING)
+
+
+#: The same for each Latin-1 byte, which nearly all Western text fits; a fraction keeps its first digit only.
+_LATIN = "".join(_plain(chr(c))[:1] or " " for c in range(256)).encode("latin-1")
 
 
 def folded(text: str) -> str:
@@ -61,7 +69,7 @@ def folded(text: str) -> str:
     try:
         text = text.encode("latin-1").translate(_LATIN, b"\xad").decode("latin-1")
     except UnicodeEncodeError:
-        text = text.lower().translate(_FOLDING)
+        text = _plain(text)
     return f" {' '.join(text.split())} "
 
 
@@ -107,8 +115,8 @@ class Lexicon:
                 found[start] = max(weight, found.get(start, 0.0))
             else:
                 excepted.append((start, end))
-        for first, last in excepted:
-            found = {start: w for start, w in found.items() if not first <= start < last}
+        if excepted:
+            found = _outside(found, excepted)
         return 100 * sum(found.values()) / (words + 20), len(found), words
 
     def score(self, density: float) -> float:
@@ -116,6 +124,19 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * math.log1p(density) + self.offset))))
 
 
+def _outside(found: dict[int, float], excepted: list[tuple[int, int]]) -> dict[int, float]:
+    """The hits that start in no excepted stretch of text, in one pass over both in text order."""
+    excepted.sort()
+    kept, reach, k = {}, 0, 0
+    for start in sorted(found):
+        while k < len(excepted) and excepted[k][0] <= start:
+            reach = max(reach, excepted[k][1])
+            k += 1
+        if start >= reach:
+            kept[start] = found[start]
+    return kept
+
+
 def _patterns(text: str) -> dict[str, int]:
     """Patterns of a text, each with a checksum of the word before it where it first stands."""
     words = folded(text).split()

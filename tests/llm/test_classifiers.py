@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -89,6 +90,37 @@ def test_a_mixture_may_hold_every_language():
     assert np.abs(model.proportions([text.encode()])[0] - [0.4, 0.3, 0.2, 0.1]).max() < 0.03
 
 
+def test_disguised_letters_are_folded():
+    """The disguises are made up for the test."""
+    for text in ("ídíót", "i\u0308di\u0301ot", "𝐢𝐝𝐢𝐨𝐭", "𝓲𝓭𝓲𝓸𝓽", "ｉｄｉｏｔ", "ID\u00adIOT", "1d10t", "іdіоt"):
+        assert toxicity.folded(text) == " idiot ", text
+        assert LEXICON.density(f"what an {text}!")[1] == 1
+    latin = "".join(chr(c) for c in range(256) if c not in (0xBC, 0xBD, 0xBE))
+    assert toxicity.folded(latin + " 中")[:-3] == toxicity.folded(latin)[:-1]
+
+
+def test_exceptions_cover_hits_in_one_pass():
+    text = "idiot savant idiot moron " * 40_000
+    started = time.process_time()
+    assert LEXICON.density(text)[1:] == (80_000, 160_000)
+    assert time.process_time() - started < 10
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        found = {int(k): 1.0 for k in rng.integers(0, 60, 12)}
+        spans = [(int(a), int(a + n)) for a, n in zip(rng.integers(0, 60, 6), rng.integers(0, 12, 6))]
+        want = {k for k in found if not any(a <= k < b for a, b in spans)}
+        assert set(toxicity._outside(found, spans)) == want
+
+
+@pytest.mark.parametrize("share", [0.15, 0.5, 0.85])
+def test_prior_needs_no_bad_labels(share):
+    rng = np.random.default_rng(5)
+    good, bad = rng.normal(0, 1, (6000, 9)), rng.normal(1.5, 1, (4000, 9))
+    size = int(4000 * share)
+    mixed = np.vstack([good[:size], bad[size:]])
+    assert abs(quality.estimate_prior(good[4000:], rng.permutation(mixed)) - share) < 0.06
+
+
 @pytest.mark.parametrize("query,label", [("toxicity_scores", "toxic"), ("quality_scores", "quality")])
 def test_held_out_accuracy(spark, test_data_dir, query, label):
     folder = f"{test_data_dir}/sf0.1"
