@@ -421,6 +421,12 @@ def export_standings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, folder)
 
 
+def league_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of leagues linked by managers who play in several."""
+    landed = _landed(spark, data_dir)
+    return registry.league_groups(landed.members, landed.member_rows, landed.current("entry"))
+
+
 # analytics -------------------------------------------------------------------
 def player_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squads, leagues and starting squads holding each player per gameweek."""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaffer.functions import gameweek_spine, parse_manager_id, request_path
+from gaffer.functions import gameweek_spine, opt_num, parse_manager_id, request_path
+from gaffer.operators.components import connected_components
 from gaffer.operators.flatten import flatten_leagues, flatten_members
 from gaffer.operators.history import registered_managers
+from gaffer.session import saved
 
 
 def parse_manager_ids(id_requests: DataFrame) -> DataFrame:
@@ -126,3 +128,32 @@ def refresh_requests(members: DataFrame, horizon: Column | int) -> DataFrame:
         request_path("live", gameweek="gameweek").alias("path"),
     )
     return entry.unionByName(squads).unionByName(live)
+
+
+def league_groups(members: DataFrame, member_rows: DataFrame, entry_docs: DataFrame) -> DataFrame:
+    """Groups of leagues that managers link by playing in several, named by their smallest league.
+
+    Memberships come from the registry, from current league documents and from
+    the leagues that current entry documents list. Unregistered leagues and
+    managers count too, since they can be the link. Chains of leagues are
+    followed to their ends; a league that shares no manager is its own group.
+    """
+    keys = ["league_id", "manager_id"]
+    listed = entry_docs.select(
+        F.explode(F.try_variant_get("doc", "$.entry.league_set", "array<variant>")).alias("league"), "manager_id"
+    ).select(opt_num(F.col("league"), "$").alias("league_id"), "manager_id")
+    memberships = saved(
+        members.select(*keys).union(member_rows.select(*keys)).union(listed).dropna().distinct(), "league-groups"
+    )
+    # Linking each of a manager's leagues to the smallest one connects them all.
+    smallest = memberships.groupBy("manager_id").agg(F.min("league_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    links = memberships.join(smallest, "manager_id").select(F.col("league_id").alias("a"), "b")
+    roots = connected_components(links).select(F.col("node").alias("league_id"), F.col("root").alias("group_id"))
+    group = F.coalesce("group_id", "league_id").alias("group_id")
+    grouped = memberships.join(roots, "league_id", "left").select("league_id", "manager_id", group)
+    leagues = grouped.select("league_id", "group_id").distinct()
+    sizes = leagues.groupBy("group_id").agg(F.count("*").alias("n_leagues"))
+    people = grouped.select("group_id", "manager_id").distinct().groupBy("group_id").agg(F.count("*").alias("n_managers"))
+    return (
+        leagues.join(sizes, "group_id").join(people, "group_id").select("league_id", "group_id", "n_leagues", "n_managers")
+    )

@@ -522,6 +522,27 @@ previous AS (
 SELECT s.*, p.previous_manager_id FROM spells s LEFT JOIN previous p USING (manager_id, player_id, first_gameweek)"""
 
 
+LEAGUE_GROUPS = f"""
+WITH RECURSIVE {DOCUMENTS},
+pairs AS (
+  SELECT league_id, manager_id FROM members
+  UNION SELECT k_league, try_cast(m.value ->> '$.entry_id' AS BIGINT)
+  FROM cur, json_each(cur.body, '$.league_entries') m WHERE cur.kind = 'league'
+  UNION SELECT try_cast(l.value ->> '$' AS BIGINT), k_manager
+  FROM cur, json_each(cur.body, '$.entry.league_set') l WHERE cur.kind = 'entry'
+),
+known AS (SELECT * FROM pairs WHERE league_id IS NOT NULL AND manager_id IS NOT NULL),
+links AS (SELECT DISTINCT a.league_id AS a, b.league_id AS b FROM known a JOIN known b USING (manager_id)),
+reached(league_id, other) AS (
+  SELECT a, b FROM links UNION SELECT r.league_id, l.b FROM reached r JOIN links l ON l.a = r.other
+),
+groups AS (SELECT league_id, min(other) AS group_id FROM reached GROUP BY league_id)
+SELECT g.league_id, g.group_id, s.n_leagues, s.n_managers
+FROM groups g JOIN (
+  SELECT group_id, count(DISTINCT league_id) AS n_leagues, count(DISTINCT manager_id) AS n_managers
+  FROM known JOIN groups USING (league_id) GROUP BY group_id) s USING (group_id)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the jobs whose default parameters SQL states."""
     return {
@@ -574,5 +595,6 @@ def reference_sql() -> dict[str, str]:
         "compact_landing": COMPACT_LANDING,
         "all_play_table": ALL_PLAY_TABLE,
         "ownership_spells": OWNERSHIP_SPELLS,
+        "league_groups": LEAGUE_GROUPS,
         "manager_profile_changes": MANAGER_PROFILE_CHANGES,
     }

@@ -15,7 +15,7 @@ from pathlib import Path
 from builders import RawDocs, frame, write_tables
 
 from gaffer import jobs
-from gaffer.operators.registry import refresh_requests
+from gaffer.operators.registry import league_groups, refresh_requests
 from gaffer.sources.fetch import HttpTransport, fetch_documents, land_documents
 
 LEAGUE = {
@@ -106,3 +106,16 @@ def test_refresh_requests_each_document_once(spark):
     squads = {("picks", m, g) for m in (11, 12) for g in (1, 2)}
     assert found == {("entry", 11, None), ("entry", 12, None), ("live", None, 1), ("live", None, 2)} | squads
     assert len({r.path for r in rows}) == len(rows) == len(found)
+
+
+def test_chains_of_leagues_form_one_group(spark):
+    """League k shares manager k with league k + 1; the odd ones are known from league documents only."""
+    ids = "league_id long, manager_id long"
+    chain = [(k + d, 1000 + k) for k in range(1, 300) for d in (0, 1)]
+    chain = [((k * 5) % 301, m) for k, m in chain]  # neighbours in the chain have distant ids
+    registry = spark.createDataFrame([*chain[::2], (900, 5), (None, 6), (901, None)], ids)
+    documents = spark.createDataFrame([*chain[1::2], chain[0], (900, 5)], ids)
+    entries = [(5, '{"entry": {"league_set": [900, 902, null, "x"]}}'), (7, '{"entry": {}}'), (None, '{"entry": {"league_set": [903]}}')]
+    entry_docs = spark.createDataFrame(entries, "manager_id long, body string").selectExpr("manager_id", "parse_json(body) AS doc")
+    found = {r.league_id: tuple(r)[1:] for r in league_groups(registry, documents, entry_docs).collect()}
+    assert found == {k: (1, 300, 299) for k in range(1, 301)} | {900: (900, 2, 1), 902: (900, 2, 1)}

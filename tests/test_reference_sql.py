@@ -29,6 +29,7 @@ ODD_NAMES = [
     "compact_landing",
     "all_play_table",
     "ownership_spells",
+    "league_groups",
     "manager_profile_changes",
 ]
 
