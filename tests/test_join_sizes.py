@@ -6,6 +6,7 @@ import pytest
 
 from gaffer.operators import insights
 from gaffer.operators.flatten import flatten_managers, flatten_picks, flatten_player_stats
+from gaffer.operators.standings import picked_player_stats
 
 DOCS = ["id AS manager_id", "1 AS gameweek", "parse_json('{}') AS doc", "1 AS since", "CAST(NULL AS INT) AS until"]
 
@@ -30,3 +31,8 @@ def joins(df) -> list[str]:
 def test_spells_join_squads_and_managers_by_a_shuffle(docs, managers):
     found = joins(insights.ownership_spells(flatten_picks(docs), managers, flatten_player_stats(docs)))
     assert {j.split(" ")[0] for j in found if "manager_id" in j and "Inner" in j} == {"ShuffledHashJoin"}
+
+
+def test_only_distinct_players_meet_the_statistics(docs):
+    plan = picked_player_stats(flatten_player_stats(docs), flatten_picks(docs))._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftSemi" in plan and "HashAggregate(keys=[player_id" in plan
