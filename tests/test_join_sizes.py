@@ -36,3 +36,8 @@ def test_spells_join_squads_and_managers_by_a_shuffle(docs, managers):
 def test_only_distinct_players_meet_the_statistics(docs):
     plan = picked_player_stats(flatten_player_stats(docs), flatten_picks(docs))._jdf.queryExecution().sparkPlan().toString()
     assert "LeftSemi" in plan and "HashAggregate(keys=[player_id" in plan
+
+
+def test_ownership_joins_squads_and_managers_by_a_shuffle(docs, managers):
+    found = joins(insights.player_ownership(flatten_picks(docs), managers))
+    assert [j.split(" ")[0] for j in found if "Inner" in j] == ["ShuffledHashJoin"]
