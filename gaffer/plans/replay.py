@@ -72,8 +72,8 @@ def _form(entries: DataFrame, members: DataFrame, stored: DataFrame) -> DataFram
     kept = ["manager_id", "since"]
     rows = flatten_history(entries.withColumn("owner", F.col("manager_id")), members, ["owner", "since"])
     fetched = rows.where("owner = manager_id").select(*kept, "gameweek", "points")
-    covered = entries.select(*kept).join(stored.select("manager_id", "gameweek", "points"), "manager_id")
-    stands = covered.join(fetched.select(*kept, "gameweek"), [*kept, "gameweek"], "left_anti")
+    covered = entries.select(*kept).join(stored.select("manager_id", "gameweek", "points").hint("merge"), "manager_id")
+    stands = covered.join(fetched.select(*kept, "gameweek").hint("merge"), [*kept, "gameweek"], "left_anti")
     return fetched.unionByName(stands).groupBy(*kept).agg(
         F.max("points").alias("best_gw"),
         F.min("points").alias("worst_gw"),
@@ -88,7 +88,8 @@ def _total_changes(squads: DataFrame, live: DataFrame) -> DataFrame:
     stats = flatten_player_stats(live, STRETCH).select(
         "player_id", "gameweek", *TOTALS.values(), F.col("since").alias("from"), F.col("until").alias("to")
     )
-    both = picks.join(stats, ["player_id", "gameweek"]).select(
+    # There are far more picks than statistics, so only the latter are held in memory, a part in each task.
+    both = picks.join(stats.hint("shuffle_hash"), ["player_id", "gameweek"]).select(
         "manager_id",
         F.greatest("since", "from").alias("since"),
         F.least("until", "to").alias("until"),

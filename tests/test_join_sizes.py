@@ -7,6 +7,7 @@ import pytest
 from gaffer.operators import insights
 from gaffer.operators.flatten import flatten_managers, flatten_picks, flatten_player_stats
 from gaffer.operators.standings import picked_player_stats
+from gaffer.plans import replay
 
 DOCS = ["id AS manager_id", "1 AS gameweek", "parse_json('{}') AS doc", "1 AS since", "CAST(NULL AS INT) AS until"]
 
@@ -41,3 +42,8 @@ def test_only_distinct_players_meet_the_statistics(docs):
 def test_ownership_joins_squads_and_managers_by_a_shuffle(docs, managers):
     found = joins(insights.player_ownership(flatten_picks(docs), managers))
     assert [j.split(" ")[0] for j in found if "Inner" in j] == ["ShuffledHashJoin"]
+
+
+def test_replayed_squads_join_statistics_by_a_shuffle(docs):
+    found = joins(replay._total_changes(docs, docs))
+    assert [(j.split(" ")[0], "BuildRight" in j) for j in found] == [("ShuffledHashJoin", True)]
