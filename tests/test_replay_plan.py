@@ -39,7 +39,7 @@ def test_many_refreshes_equal_single_ones(spark, seed):
     members = frame(spark, "members", [(m, "t", m, None, "f", "l", "s", 1, 7) for m in (1, 2, 3)])
     leagues = frame(spark, "leagues", [])
     stored = frame(spark, "manager_history", [(9, 70, 70, 0, 0, 1, 1), (9, 71, 71, 0, 0, 1, 1), (8, 3, 3, 0, 0, 2, 2)])
-    instants = [at(m) for m in (-5, 130, 300, 900)]
+    instants = [at(m) for m in (-5, 130, 200, 300, 400, 900)]
     table = spark.createDataFrame([(t,) for t in instants * 2], "at timestamp")
     got = standings_at(docs, members, leagues, stored, table).collect()
     found = 0
