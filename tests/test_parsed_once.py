@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from test_replay_plan import landed_season
 
 from gaffer.plans.landed import REFRESH_KINDS, Landed
+from gaffer.sources.store import TableStore
+from gaffer.streaming.jobs import refresh_tables
 
 
 @pytest.fixture()
@@ -36,3 +38,8 @@ def test_two_instants_share_one_parse(landed):
             got, want = view.current(kind), alone.current(kind)
             assert not parses(got)
             assert Counter(got.select(columns).collect()) == Counter(want.select(columns).collect()) != Counter()
+
+
+def test_tables_of_a_refresh_share_one_parse(spark, landed, scratch):
+    refresh_tables(TableStore(spark, scratch), landed, "one", full=True)
+    assert not any(parses(landed.current(kind)) for kind in REFRESH_KINDS)
